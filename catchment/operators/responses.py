@@ -61,10 +61,9 @@ def decode_coordinates(ok: DataFrame) -> DataFrame:
     return ok.select("response_id", "request_key", loc["lat"].alias("latitude"), loc["lng"].alias("longitude"))
 
 
-def decode_businesses(ok: DataFrame) -> DataFrame:
+def decode_businesses(ok: DataFrame, keep: tuple[str, ...] = ("response_id", "request_key")) -> DataFrame:
     """One row per listed business of each search response, position from 1 in body order."""
-    exploded = ok.select("response_id", "request_key",
-                         F.posexplode(J.search_businesses(F.col("body"))).alias("_pos", "_b"))
+    exploded = ok.select(*keep, F.posexplode(J.search_businesses(F.col("body"))).alias("_pos", "_b"))
     fields = J.business_fields(F.col("_b"))
-    return exploded.select("response_id", "request_key", (F.col("_pos") + 1).cast("int").alias("position"),
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
                            *[c.alias(name) for name, c in fields.items()])

@@ -110,3 +110,28 @@ def append_table(df: DataFrame, database: str, table: str) -> None:
 def replace_table(df: DataFrame, database: str, table: str) -> None:
     """Replace both rows and schema of a table."""
     df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+
+
+def table_or_none(spark: SparkSession, database: str, table: str) -> DataFrame | None:
+    """The stored table, or None when it does not exist yet."""
+    name = f"`{database}`.`{table}`"
+    return spark.table(name) if spark.catalog.tableExists(f"{database}.{table}") else None
+
+
+def rewrite_table(df: DataFrame, database: str, table: str) -> DataFrame:
+    """Replace a table with rows that may be computed from the table itself.
+
+    The rows are checkpointed to the shared folder first, so the write no longer reads the table it
+    replaces, and a lost executor during the write recomputes from the checkpoint.
+    """
+    from catchment.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    ensure_database(df.sparkSession, database)
+    df.checkpoint(eager=True).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
+    return df.sparkSession.table(f"`{database}`.`{table}`")
+
+
+def drop_table(spark: SparkSession, database: str, table: str) -> None:
+    """Drop a table this library manages, if present."""
+    ensure_database(spark, database)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
