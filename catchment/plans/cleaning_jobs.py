@@ -106,3 +106,92 @@ def listing_csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     d = read_table(spark, data_dir, "directory_rows").select(*DIRECTORY_SCHEMA.names)
     path = write_csv(d, new_stage_path(spark, "directory-csv"))
     return read_csv(spark, path, DIRECTORY_SCHEMA)
+
+
+# Reference SQL (DuckDB, over the raw tables registered as views) stating what each job returns.
+
+CATEGORY_FILTER_SQL = """
+SELECT business_id, name,
+       list_filter(['bubbletea', 'coffee', 'tea'], lambda c: list_contains(categories, c)) AS matched
+FROM businesses
+WHERE len(list_filter(['bubbletea', 'coffee', 'tea'], lambda c: list_contains(categories, c))) > 0
+"""
+
+PRICE_TIER_SQL = """
+SELECT business_id, price, CAST(length(price) AS INTEGER) AS price_tier FROM businesses
+"""
+
+PLACE_CITY_FROM_DESCRIPTION_SQL = """
+SELECT place_id,
+       CASE WHEN len(string_split(description, ',')) >= 3
+            THEN trim(string_split(description, ',')[-3]) END AS city
+FROM gazetteer
+"""
+
+DUPLICATES_AFTER_FIRST_SQL = """
+SELECT w.row_ord, w.college_name, f.first_row_ord
+FROM wiki_rows w
+JOIN (SELECT college_name, min(row_ord) AS first_row_ord FROM wiki_rows GROUP BY college_name) f
+  ON w.college_name IS NOT DISTINCT FROM f.college_name
+WHERE w.row_ord > f.first_row_ord
+"""
+
+DUPLICATES_ALL_SQL = """
+SELECT d.row_ord, d.college_name, c.n_rows
+FROM directory_rows d
+JOIN (SELECT college_name, count(*) AS n_rows FROM directory_rows GROUP BY college_name HAVING count(*) > 1) c
+  ON d.college_name IS NOT DISTINCT FROM c.college_name
+"""
+
+DEDUP_KEEP_LAST_SQL = """
+SELECT row_ord, college_name, url, college_city, enrollment, tuition
+FROM directory_rows
+QUALIFY row_number() OVER (PARTITION BY college_name ORDER BY row_ord DESC) = 1
+"""
+
+DISTINCT_ENTITIES_SQL = """
+SELECT name, latitude, longitude, count(*) AS n_listings, min(business_id) AS min_business_id
+FROM businesses
+WHERE name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY name, latitude, longitude
+"""
+
+HEAD_PER_GROUP_SQL = """
+SELECT row_ord, college_city, CAST(rank AS INTEGER) AS rank
+FROM (SELECT row_ord, college_city,
+             row_number() OVER (PARTITION BY college_city ORDER BY row_ord) AS rank
+      FROM directory_rows)
+WHERE rank <= 5
+"""
+
+# Text that is a plain decimal number after removing separators and surrounding white space.
+_DECIMAL_SQL = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+PARSE_DIRECTORY_NUMBERS_SQL = f"""
+SELECT row_ord,
+       CASE WHEN regexp_matches(trim(replace(enrollment, ',', '')), {_DECIMAL_SQL})
+            THEN CAST(trim(replace(enrollment, ',', '')) AS DOUBLE) END AS enrollment_value,
+       CASE WHEN regexp_matches(trim(replace(replace(tuition, '$', ''), ',', '')), {_DECIMAL_SQL})
+            THEN CAST(trim(replace(replace(tuition, '$', ''), ',', '')) AS DOUBLE) END AS tuition_value
+FROM directory_rows
+"""
+
+RANGE_FILTER_SQL = f"""
+SELECT row_ord, college_name, enrollment_value
+FROM (SELECT row_ord, college_name,
+             CASE WHEN regexp_matches(trim(replace(enrollment, ',', '')), {_DECIMAL_SQL})
+                  THEN CAST(trim(replace(enrollment, ',', '')) AS DOUBLE) END AS enrollment_value
+      FROM directory_rows)
+WHERE enrollment_value > 5000 AND enrollment_value < 90000
+"""
+
+COMPLETE_CASES_SQL = """
+SELECT * FROM businesses
+WHERE business_id IS NOT NULL AND name IS NOT NULL AND categories IS NOT NULL AND review_count IS NOT NULL
+  AND rating IS NOT NULL AND price IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND city IS NOT NULL AND updated_at IS NOT NULL
+"""
+
+LISTING_CSV_ROUNDTRIP_SQL = """
+SELECT row_ord, college_name, url, college_city, enrollment, tuition FROM directory_rows
+"""

@@ -170,3 +170,43 @@ def search_results_upsert_job(spark: SparkSession, data_dir: str, database: str
     drop_table(spark, database, SEARCH_TABLE)
     stored = merge_search_answers(spark, responses(spark, data_dir), database)
     return nearby_business_view(stored)
+
+
+# Reference SQL (DuckDB, over the raw tables registered as views) stating what each job returns.
+
+REQUEST_OUTCOMES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_responses),
+last AS (
+  SELECT endpoint, request_key, status AS final_status FROM r
+  QUALIFY row_number() OVER (PARTITION BY endpoint, request_key
+                             ORDER BY requested_at DESC, attempt DESC, response_id DESC) = 1)
+SELECT a.endpoint, a.request_key, a.attempts, l.final_status, a.succeeded, a.first_requested_at,
+       a.last_received_at
+FROM (SELECT endpoint, request_key, count(DISTINCT response_id) AS attempts, bool_or(status = 200) AS succeeded,
+             min(requested_at) AS first_requested_at, max(received_at) AS last_received_at
+      FROM r GROUP BY endpoint, request_key) a
+JOIN last l ON a.endpoint = l.endpoint AND a.request_key = l.request_key
+"""
+
+LATEST_ANSWERS_SQL = """
+SELECT endpoint, request_key, response_id, requested_at, body
+FROM (SELECT DISTINCT * FROM api_responses WHERE status = 200)
+QUALIFY row_number() OVER (PARTITION BY endpoint, request_key
+                           ORDER BY requested_at DESC, attempt DESC, response_id DESC) = 1
+"""
+
+JSON_TOP_PREDICTION_SQL = """
+SELECT DISTINCT response_id, request_key,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.predictions[0].description') END AS description,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.predictions[0].place_id') END AS place_id
+FROM api_responses WHERE endpoint = 'autocomplete' AND status = 200
+"""
+
+JSON_COORDINATES_SQL = """
+SELECT DISTINCT response_id, request_key,
+       CASE WHEN json_valid(body)
+            THEN TRY_CAST(json_extract(body, '$.results[0].geometry.location.lat') AS DOUBLE) END AS latitude,
+       CASE WHEN json_valid(body)
+            THEN TRY_CAST(json_extract(body, '$.results[0].geometry.location.lng') AS DOUBLE) END AS longitude
+FROM api_responses WHERE endpoint = 'geocode' AND status = 200
+"""
