@@ -11,6 +11,7 @@ from catchment.functions import json as J
 from catchment.operators import responses as R
 from catchment.operators.upsert import items_only, newest_group_rows, with_markers
 from catchment.plans import study as S
+from catchment.plans import study_sql as Q
 from catchment.plans.study_jobs import DEFAULT_DATABASE, snapshot_root, store_star_schema
 from catchment.sources.storage import (drop_table, load_snapshot, read_table, rewrite_table, save_snapshot,
                                        table_or_none)
@@ -210,3 +211,92 @@ SELECT DISTINCT response_id, request_key,
             THEN TRY_CAST(json_extract(body, '$.results[0].geometry.location.lng') AS DOUBLE) END AS longitude
 FROM api_responses WHERE endpoint = 'geocode' AND status = 200
 """
+
+# The stored-response route. Bodies are read with json_transform, which leaves a missing field null.
+_BUSINESS_JSON = ('{"businesses":[{"id":"VARCHAR","name":"VARCHAR","review_count":"BIGINT","rating":"DOUBLE",'
+                  '"coordinates":{"latitude":"DOUBLE","longitude":"DOUBLE"},"distance":"DOUBLE","price":"VARCHAR",'
+                  '"categories":[{"alias":"VARCHAR"}]}]}')
+
+JSON_BUSINESSES_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, request_key, body FROM api_responses
+           WHERE endpoint = 'search' AND status = 200 AND json_valid(body)),
+b AS (SELECT response_id, request_key, json_transform(body, '{_BUSINESS_JSON}').businesses AS bs FROM r),
+u AS (SELECT response_id, request_key, unnest(range(1, len(bs) + 1)) AS position, unnest(bs) AS x FROM b)
+SELECT response_id, request_key, CAST(position AS INTEGER) AS position, TRY_CAST(x.id AS BIGINT) AS business_id,
+       x.name, x.review_count, x.rating, x.coordinates.latitude AS latitude, x.coordinates.longitude AS longitude,
+       x.distance, x.price, list_transform(x.categories, lambda c: c.alias) AS categories
+FROM u
+"""
+
+SEARCH_RESULTS_UPSERT_SQL = f"""
+WITH w AS (
+  SELECT request_key AS place_id, body FROM (SELECT DISTINCT * FROM api_responses
+                                             WHERE endpoint = 'search' AND status = 200)
+  QUALIFY row_number() OVER (PARTITION BY request_key ORDER BY requested_at DESC, response_id DESC) = 1),
+b AS (SELECT place_id, json_transform(body, '{_BUSINESS_JSON}').businesses AS bs FROM w WHERE json_valid(body)),
+u AS (SELECT place_id, unnest(range(1, len(bs) + 1)) AS rank, unnest(bs) AS x FROM b)
+SELECT place_id, TRY_CAST(x.id AS BIGINT) AS business_id, CAST(rank AS INTEGER) AS rank, x.name, x.review_count,
+       x.rating, x.coordinates.latitude AS latitude, x.coordinates.longitude AS longitude, x.distance, x.price,
+       list_transform(x.categories, lambda c: c.alias) AS categories
+FROM u
+QUALIFY row_number() OVER (PARTITION BY place_id, TRY_CAST(x.id AS BIGINT) ORDER BY rank) = 1
+"""
+
+RESPONSE_SNAPSHOT_CTES = Q.LISTING_CTES.rstrip() + f""",
+answers AS (
+  SELECT endpoint, request_key, body FROM (SELECT DISTINCT * FROM api_responses WHERE status = 200)
+  QUALIFY row_number() OVER (PARTITION BY endpoint, request_key
+                             ORDER BY requested_at DESC, attempt DESC, response_id DESC) = 1),
+lookups AS (
+  SELECT request_key AS college_name, json_extract_string(body, '$.predictions[0].place_id') AS place_id,
+         json_extract_string(body, '$.predictions[0].description') AS normalize_name
+  FROM answers WHERE endpoint = 'autocomplete' AND json_valid(body)),
+resolved AS (
+  SELECT l.*, k.place_id, k.normalize_name FROM listing l JOIN lookups k ON k.college_name = l.college_name
+  WHERE k.place_id IS NOT NULL),
+merged AS (
+  SELECT place_id,
+         arg_min(normalize_name, {Q.MERGE_ORDER}) FILTER (WHERE normalize_name IS NOT NULL) AS normalize_name,
+         arg_min(college_city, {Q.MERGE_ORDER}) FILTER (WHERE college_city IS NOT NULL) AS college_city,
+         arg_min(enrollment, {Q.MERGE_ORDER}) FILTER (WHERE enrollment IS NOT NULL) AS enrollment,
+         arg_min(year_founded, {Q.MERGE_ORDER}) FILTER (WHERE year_founded IS NOT NULL) AS year_founded,
+         arg_max(url, {Q.MERGE_ORDER}) FILTER (WHERE url IS NOT NULL) AS url,
+         arg_max(tuition, {Q.MERGE_ORDER}) FILTER (WHERE tuition IS NOT NULL) AS tuition
+  FROM resolved GROUP BY place_id),
+coords AS (
+  SELECT request_key AS place_id,
+         TRY_CAST(json_extract(body, '$.results[0].geometry.location.lat') AS DOUBLE) AS latitude,
+         TRY_CAST(json_extract(body, '$.results[0].geometry.location.lng') AS DOUBLE) AS longitude
+  FROM answers WHERE endpoint = 'geocode' AND json_valid(body)),
+snapshot AS (
+  SELECT m.place_id, m.normalize_name, coalesce(m.college_city, {Q.third_from_end('m.normalize_name')}) AS college_city,
+         m.enrollment, m.url, m.tuition, m.year_founded, c.latitude, c.longitude
+  FROM merged m LEFT JOIN coords c ON c.place_id = m.place_id),
+search AS (
+  SELECT request_key AS place_id, json_transform(body, '{_BUSINESS_JSON}').businesses AS bs
+  FROM answers WHERE endpoint = 'search' AND json_valid(body)),
+top20 AS (
+  SELECT place_id, rank, x.name, x.review_count, x.rating, x.coordinates.latitude AS latitude,
+         x.coordinates.longitude AS longitude, x.price, x.distance AS distance_m
+  FROM (SELECT s.place_id, unnest(range(1, len(q.bs) + 1)) AS rank, unnest(q.bs) AS x
+        FROM snapshot s JOIN search q ON q.place_id = s.place_id))
+"""
+
+ENRICH_FROM_RESPONSES_SQL = Q.with_ctes(RESPONSE_SNAPSHOT_CTES) + """
+SELECT place_id, normalize_name, college_city, enrollment, url, tuition, year_founded, latitude, longitude
+FROM snapshot
+"""
+
+SHOP_SNAPSHOT_FROM_RESPONSES_SQL = Q.with_ctes(RESPONSE_SNAPSHOT_CTES) + """
+SELECT s.place_id, s.normalize_name,
+       coalesce(list_transform(q.bs, lambda x: x.name), []) AS store_name,
+       coalesce(list_transform(q.bs, lambda x: x.review_count), []) AS review_count,
+       coalesce(list_transform(q.bs, lambda x: x.rating), []) AS rating,
+       coalesce(list_transform(q.bs, lambda x: x.coordinates.latitude), []) AS latitude,
+       coalesce(list_transform(q.bs, lambda x: x.coordinates.longitude), []) AS longitude,
+       coalesce(list_transform(q.bs, lambda x: x.price), []) AS price,
+       coalesce(list_transform(q.bs, lambda x: x.distance), []) AS distance_from_college
+FROM snapshot s LEFT JOIN search q ON q.place_id = s.place_id
+"""
+
+STUDY_FROM_RESPONSES_SQL = Q.with_ctes(RESPONSE_SNAPSHOT_CTES, Q.MODEL_CTES, Q.ANALYSIS_CTES) + Q.CORRELATIONS_SELECT

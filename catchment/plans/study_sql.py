@@ -17,13 +17,13 @@ def _number(expr: str) -> str:
     return f"CASE WHEN regexp_matches(trim({expr}), {_DECIMAL}) THEN CAST(trim({expr}) AS DOUBLE) END"
 
 
-def _third_from_end(expr: str) -> str:
+def third_from_end(expr: str) -> str:
     return f"CASE WHEN len(string_split({expr}, ',')) >= 3 THEN trim(string_split({expr}, ',')[-3]) END"
 
 
-_ORDER = "source_rank * 100000000000000 + row_ord"
+MERGE_ORDER = "source_rank * 100000000000000 + row_ord"
 
-COLLEGE_SNAPSHOT_CTES = f"""
+LISTING_CTES = """
 last_directory AS (
   SELECT * FROM directory_rows
   QUALIFY row_number() OVER (PARTITION BY college_name ORDER BY row_ord DESC) = 1),
@@ -33,7 +33,10 @@ listing AS (
   FROM wiki_rows
   UNION ALL
   SELECT 2, row_ord, college_name, college_city, enrollment, url, tuition, CAST(NULL AS INTEGER)
-  FROM last_directory),
+  FROM last_directory)
+"""
+
+COLLEGE_SNAPSHOT_CTES = LISTING_CTES.rstrip() + f""",
 alias_best AS (
   SELECT k, place_id FROM (
     SELECT DISTINCT {_KEY.format('alias')} AS k, place_id, match_rank FROM place_aliases
@@ -43,15 +46,15 @@ resolved AS (
   SELECT l.*, b.place_id FROM listing l JOIN alias_best b ON {_KEY.format('l.college_name')} = b.k),
 merged AS (
   SELECT place_id,
-         arg_min(college_city, {_ORDER}) FILTER (WHERE college_city IS NOT NULL) AS college_city,
-         arg_min(enrollment, {_ORDER}) FILTER (WHERE enrollment IS NOT NULL) AS enrollment,
-         arg_min(year_founded, {_ORDER}) FILTER (WHERE year_founded IS NOT NULL) AS year_founded,
-         arg_max(url, {_ORDER}) FILTER (WHERE url IS NOT NULL) AS url,
-         arg_max(tuition, {_ORDER}) FILTER (WHERE tuition IS NOT NULL) AS tuition
+         arg_min(college_city, {MERGE_ORDER}) FILTER (WHERE college_city IS NOT NULL) AS college_city,
+         arg_min(enrollment, {MERGE_ORDER}) FILTER (WHERE enrollment IS NOT NULL) AS enrollment,
+         arg_min(year_founded, {MERGE_ORDER}) FILTER (WHERE year_founded IS NOT NULL) AS year_founded,
+         arg_max(url, {MERGE_ORDER}) FILTER (WHERE url IS NOT NULL) AS url,
+         arg_max(tuition, {MERGE_ORDER}) FILTER (WHERE tuition IS NOT NULL) AS tuition
   FROM resolved GROUP BY place_id),
 snapshot AS (
   SELECT m.place_id, g.description AS normalize_name,
-         coalesce(m.college_city, {_third_from_end('g.description')}) AS college_city,
+         coalesce(m.college_city, {third_from_end('g.description')}) AS college_city,
          m.enrollment, m.url, m.tuition, m.year_founded, g.latitude, g.longitude
   FROM merged m LEFT JOIN gazetteer g ON g.place_id = m.place_id)
 """
@@ -130,13 +133,14 @@ means AS (
 """
 
 
-def _with(*parts: str) -> str:
+def with_ctes(*parts: str) -> str:
+    """One WITH clause from several comma-separated lists of common table expressions."""
     return "WITH " + ",".join(p.strip().rstrip(",") for p in parts)
 
 
-_STUDY = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES)
+_STUDY = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES)
 
-RESOLVE_NAMES_SQL = _with(COLLEGE_SNAPSHOT_CTES) + f"""
+RESOLVE_NAMES_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES) + f"""
 SELECT r.source, r.row_ord, r.college_name, b.place_id, g.description AS normalize_name
 FROM (SELECT 'wiki' AS source, row_ord, college_name FROM wiki_rows
       UNION ALL SELECT 'directory', row_ord, college_name FROM directory_rows) r
@@ -144,7 +148,7 @@ LEFT JOIN alias_best b ON {_KEY.format('r.college_name')} = b.k
 LEFT JOIN gazetteer g ON g.place_id = b.place_id
 """
 
-GEOCODE_PLACES_SQL = _with(COLLEGE_SNAPSHOT_CTES) + f"""
+GEOCODE_PLACES_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES) + f"""
 SELECT p.place_id, g.latitude, g.longitude
 FROM (SELECT DISTINCT b.place_id
       FROM (SELECT college_name FROM wiki_rows UNION ALL SELECT college_name FROM directory_rows) r
@@ -152,25 +156,25 @@ FROM (SELECT DISTINCT b.place_id
 LEFT JOIN gazetteer g ON g.place_id = p.place_id
 """
 
-SURVIVORSHIP_MERGE_SQL = _with(COLLEGE_SNAPSHOT_CTES) + """
+SURVIVORSHIP_MERGE_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES) + """
 SELECT m.place_id, g.description AS normalize_name, m.college_city, m.enrollment, m.url, m.tuition, m.year_founded
 FROM merged m LEFT JOIN gazetteer g ON g.place_id = m.place_id
 """
 
-BUILD_COLLEGE_SNAPSHOT_SQL = _with(COLLEGE_SNAPSHOT_CTES) + """
+BUILD_COLLEGE_SNAPSHOT_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES) + """
 SELECT place_id, normalize_name, college_city, enrollment, url, tuition, year_founded, latitude, longitude
 FROM snapshot
 """
 
-RADIUS_JOIN_SQL = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES) + """
+RADIUS_JOIN_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES) + """
 SELECT place_id, business_id, distance_m FROM pairs
 """
 
-NEARBY_TOP_K_SQL = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES) + """
+NEARBY_TOP_K_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES) + """
 SELECT place_id, CAST(rank AS INTEGER) AS rank, business_id, distance_m FROM top20
 """
 
-SHUFFLE_ROWS_SQL = _with(COLLEGE_SNAPSHOT_CTES) + """
+SHUFFLE_ROWS_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES) + """
 SELECT row_number() OVER (ORDER BY md5('42:' || place_id), place_id) AS position, place_id FROM snapshot
 """
 
@@ -239,11 +243,11 @@ SELECT 'shop', shop_id, shop_name, latitude, longitude, NULL
 FROM shops WHERE shop_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 """
 
-GROUP_MEAN_SQL = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """
+GROUP_MEAN_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """
 SELECT analysis, x, mean_y, n_rows FROM means
 """
 
-STUDY_CORRELATIONS_SQL = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """
+CORRELATIONS_SELECT = """
 SELECT a.analysis, a.x_column, a.y_column, coalesce(p.n, 0) AS n, p.r, p.r * p.r AS r_squared
 FROM analyses a
 LEFT JOIN (
@@ -253,7 +257,9 @@ LEFT JOIN (
         FROM means GROUP BY analysis)) p ON p.analysis = a.analysis
 """
 
-LINEAR_FIT_SQL = _with(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """
+STUDY_CORRELATIONS_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + CORRELATIONS_SELECT
+
+LINEAR_FIT_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """
 SELECT 'enrollment_trimmed' AS x_column, 'price' AS y_column, n,
        CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope,
        CASE WHEN n >= 2 AND sxx > 0 THEN my - sxy / sxx * mx END AS intercept,
@@ -262,3 +268,90 @@ FROM (SELECT regr_count(mean_y, x) AS n, regr_sxx(mean_y, x) AS sxx, regr_syy(me
              regr_sxy(mean_y, x) AS sxy, avg(x) AS mx, avg(mean_y) AS my
       FROM means WHERE analysis = 'enrollment_trimmed_vs_price' AND mean_y IS NOT NULL)
 """
+
+SHOP_SNAPSHOT_SQL = _STUDY + """
+SELECT s.place_id, s.normalize_name,
+       coalesce(list(t.name ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS store_name,
+       coalesce(list(t.review_count ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS review_count,
+       coalesce(list(t.rating ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS rating,
+       coalesce(list(t.latitude ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS latitude,
+       coalesce(list(t.longitude ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS longitude,
+       coalesce(list(t.price ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), []) AS price,
+       coalesce(list(t.distance_m ORDER BY t.rank) FILTER (WHERE t.place_id IS NOT NULL), [])
+         AS distance_from_college
+FROM snapshot s LEFT JOIN top20 t ON t.place_id = s.place_id
+GROUP BY s.place_id, s.normalize_name
+"""
+
+FLATTEN_SHOP_SNAPSHOT_SQL = _STUDY + """
+SELECT s.place_id, CAST(t.rank AS INTEGER) AS position, t.name AS store_name, t.review_count, t.rating,
+       t.latitude, t.longitude, t.price, t.distance_m AS distance_from_college
+FROM snapshot s LEFT JOIN top20 t ON t.place_id = s.place_id
+"""
+
+WIDE_CTE = """
+wide AS (
+  SELECT c.normalize_name, ci.city_name, s.shop_name, c.enrollment, c.tuition, c.year_founded, f.review_count,
+         f.rating, f.price, f.distance_from_college
+  FROM facts f JOIN colleges c ON c.college_id = f.college_id JOIN cities ci ON ci.city_id = c.city_id
+  JOIN shops s ON s.shop_id = f.shop_id)
+"""
+
+STUDY_WIDE_TABLE_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, WIDE_CTE) + """
+SELECT * FROM wide
+"""
+
+# The wide table's numeric columns, in pair-plot order.
+_WIDE_NUMERIC = ["enrollment", "tuition", "year_founded", "review_count", "rating", "price", "distance_from_college"]
+_PAIRS = [(a, b) for i, a in enumerate(_WIDE_NUMERIC) for b in _WIDE_NUMERIC[i + 1:]]
+
+STUDY_PAIR_PLOT_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, WIDE_CTE) + "\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS x_column, '{b}' AS y_column, n,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r
+FROM (SELECT regr_count(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS n,
+             regr_sxx(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS sxx,
+             regr_syy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS syy,
+             regr_sxy(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) AS sxy FROM wide)""" for a, b in _PAIRS)
+
+COLUMN_HISTOGRAMS_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, WIDE_CTE) + """,
+long AS (""" + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM wide WHERE {c} IS NOT NULL" for c in _WIDE_NUMERIC) + """),
+bounds AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM long GROUP BY column_name),
+binned AS (
+  SELECT l.column_name,
+         CASE WHEN b.hi > b.lo THEN least(10, 1 + CAST(floor(10 * (l.v - b.lo) / (b.hi - b.lo)) AS INTEGER))
+              ELSE 1 END AS bin
+  FROM long l JOIN bounds b ON b.column_name = l.column_name),
+bins AS (
+  SELECT column_name, lo, hi, CAST(unnest(CASE WHEN hi > lo THEN range(1, 11) ELSE [1] END) AS INTEGER) AS bin
+  FROM bounds)
+SELECT b.column_name, b.bin,
+       CASE WHEN b.hi > b.lo THEN b.lo + (b.bin - 1) * (b.hi - b.lo) / 10 ELSE b.lo END AS lower,
+       CASE WHEN b.hi > b.lo THEN b.lo + b.bin * (b.hi - b.lo) / 10 ELSE b.hi END AS upper,
+       (SELECT count(*) FROM binned x WHERE x.column_name = b.column_name AND x.bin = b.bin) AS count
+FROM bins b
+"""
+
+DISTANCE_REVIEW_ROWS_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, WIDE_CTE) + """
+SELECT row_number() OVER (ORDER BY normalize_name, distance_from_college, review_count) AS position,
+       normalize_name, distance_from_college, review_count
+FROM wide
+WHERE normalize_name IS NOT NULL AND review_count IS NOT NULL AND distance_from_college IS NOT NULL
+"""
+
+CHART_SERIES_SQL = with_ctes(COLLEGE_SNAPSHOT_CTES, PAIRS_CTES, MODEL_CTES, ANALYSIS_CTES) + """,
+series(series, analysis, x_lo, x_hi, y_lo, y_hi) AS (VALUES
+  ('year_founded_vs_review_count', 'year_founded_vs_review_count', NULL, NULL, NULL, NULL),
+  ('tuition_vs_price', 'tuition_vs_price', NULL, NULL, NULL, NULL),
+  ('enrollment_vs_price', 'enrollment_vs_price', 0, 46000, 1, 2),
+  ('enrollment_vs_price_small', 'enrollment_vs_price', 0, 5000, 1, 2),
+  ('tuition_vs_rating', 'tuition_vs_rating', NULL, NULL, NULL, NULL),
+  ('enrollment_vs_rating', 'enrollment_vs_rating', 0, 6000, NULL, NULL),
+  ('tuition_vs_review_count', 'tuition_vs_review_count', 0, NULL, NULL, NULL),
+  ('enrollment_vs_review_count', 'enrollment_vs_review_count', 0, NULL, NULL, NULL))
+SELECT s.series, m.x, m.mean_y AS y,
+       (s.x_lo IS NULL OR m.x >= s.x_lo) AND (s.x_hi IS NULL OR m.x <= s.x_hi)
+       AND (s.y_lo IS NULL OR m.mean_y >= s.y_lo) AND (s.y_hi IS NULL OR m.mean_y <= s.y_hi) AS in_view
+FROM series s JOIN means m ON m.analysis = s.analysis
+WHERE m.mean_y IS NOT NULL
+"""

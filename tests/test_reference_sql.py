@@ -53,6 +53,19 @@ CASES = [
     (SJ.study_correlations_job, Q.STUDY_CORRELATIONS_SQL),
     (SJ.linear_fit_job, Q.LINEAR_FIT_SQL),
     (study_run_job, Q.STUDY_CORRELATIONS_SQL),
+    (SJ.build_shop_snapshot_job, Q.SHOP_SNAPSHOT_SQL),
+    (SJ.snapshot_roundtrip_job, Q.SHOP_SNAPSHOT_SQL),
+    (SJ.flatten_shop_snapshot_job, Q.FLATTEN_SHOP_SNAPSHOT_SQL),
+    (SJ.study_wide_table_job, Q.STUDY_WIDE_TABLE_SQL),
+    (SJ.study_pair_plot_job, Q.STUDY_PAIR_PLOT_SQL),
+    (SJ.column_histograms_job, Q.COLUMN_HISTOGRAMS_SQL),
+    (SJ.distance_review_rows_job, Q.DISTANCE_REVIEW_ROWS_SQL),
+    (SJ.chart_series_job, Q.CHART_SERIES_SQL),
+    (R.json_businesses_job, R.JSON_BUSINESSES_SQL),
+    (R.search_results_upsert_job, R.SEARCH_RESULTS_UPSERT_SQL),
+    (R.enrich_from_responses_job, R.ENRICH_FROM_RESPONSES_SQL),
+    (R.shop_snapshot_from_responses_job, R.SHOP_SNAPSHOT_FROM_RESPONSES_SQL),
+    (R.study_from_responses_job, R.STUDY_FROM_RESPONSES_SQL),
 ]
 
 
