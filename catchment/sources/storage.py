@@ -41,10 +41,15 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
+# Null marker for reading: no real text is a lone NUL, so an unquoted empty field (how nulls are written)
+# reads as null while a quoted empty field ("") reads back as the empty string.
+_READ_NULL = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` by header, with the given schema."""
     return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-            .option("enforceSchema", "false").schema(schema).csv(path))
+            .option("enforceSchema", "false").option("nullValue", _READ_NULL).schema(schema).csv(path))
 
 
 # Snapshots ------------------------------------------------------------------------------------------------
