@@ -244,9 +244,13 @@ def facts_table(flat_shops: DataFrame, colleges: DataFrame, shop_lookup: DataFra
         F.col("distance_from_college").cast("double"))
 
 
-def star_schema(college_snap: DataFrame, shop_snap: DataFrame) -> StarSchema:
-    """Build the four study tables from the two snapshots."""
-    numbered = number_colleges(college_snap).frame
+def star_schema(college_snap: DataFrame, shop_snap: DataFrame, numbered: DataFrame | None = None) -> StarSchema:
+    """Build the four study tables from the two snapshots.
+
+    ``numbered`` may pass the college snapshot already numbered by ``number_colleges``, which saves
+    numbering (and materializing) it a second time.
+    """
+    numbered = numbered if numbered is not None else number_colleges(college_snap).frame
     cities = cities_dimension(numbered)
     colleges = colleges_dimension(numbered, cities)
     flat = flatten_shops(shop_snap)

@@ -59,20 +59,27 @@ def college_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cut(S.college_snapshot(t.wiki, t.directory, t.aliases, t.gazetteer))
 
 
+def numbered_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The college snapshot with its college ids; numbering materializes it in the checkpoint folder."""
+    t = raw_tables(spark, data_dir)
+    return S.number_colleges(S.college_snapshot(t.wiki, t.directory, t.aliases, t.gazetteer)).frame
+
+
 def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """College and shop snapshots of the local route, both checkpointed."""
-    colleges = college_snapshot(spark, data_dir)
+    """College and shop snapshots of the local route, both materialized (colleges carry their ids)."""
+    colleges = numbered_snapshot(spark, data_dir)
     shops = _cut(S.shop_snapshot(colleges, read_table(spark, data_dir, "businesses")))
     return colleges, shops
 
 
 def schema_of(spark: SparkSession, data_dir: str) -> S.StarSchema:
-    return S.star_schema(*snapshots(spark, data_dir))
+    colleges, shops = snapshots(spark, data_dir)
+    return S.star_schema(colleges.drop("college_id"), shops, numbered=colleges)
 
 
 def numbered_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colleges dimension (with cities resolved)."""
-    numbered = S.number_colleges(college_snapshot(spark, data_dir)).frame
+    numbered = numbered_snapshot(spark, data_dir)
     return S.colleges_dimension(numbered, S.cities_dimension(numbered))
 
 
@@ -184,8 +191,7 @@ def approx_nearby_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities dimension."""
-    numbered = S.number_colleges(college_snapshot(spark, data_dir)).frame
-    return S.cities_dimension(numbered)
+    return S.cities_dimension(numbered_snapshot(spark, data_dir))
 
 
 def load_colleges_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +214,7 @@ def load_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def facts_by_shop_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with shops looked up by name alone, so a chain's branches share one id."""
     colleges_snap, shops_snap = snapshots(spark, data_dir)
-    schema = S.star_schema(colleges_snap, shops_snap)
+    schema = S.star_schema(colleges_snap.drop("college_id"), shops_snap, numbered=colleges_snap)
     return S.facts_by_shop_name(S.flatten_shops(shops_snap), schema.colleges, schema.shops, schema.unknown_shop_id)
 
 
