@@ -140,3 +140,16 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Drop a table this library manages, if present."""
     ensure_database(spark, database)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+
+
+def complete_snapshots(spark: SparkSession, root: str) -> dict[str, str]:
+    """Every snapshot name below ``root`` that has a completely written version, with its newest one."""
+    pattern, fs = _fs(spark, f"{root.rstrip('/')}/*/*/_SUCCESS")
+    newest: dict[str, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        folder = status.getPath().getParent()
+        name = folder.getParent().getName()
+        path = str(folder.toString())
+        if name not in newest or path > newest[name]:
+            newest[name] = path
+    return newest

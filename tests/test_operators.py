@@ -173,3 +173,23 @@ def test_newest_group_rows_is_order_independent_and_idempotent(spark):
             table = newest_group_rows(table, batches[i], ["place_id"], "_version", ["business_id"]).checkpoint()
         results.append(sorted(tuple(r) for r in items_only(table).select("place_id", "business_id").collect()))
     assert results[0] == results[1] == results[2] == [("p", 2)]
+
+
+def test_versioned_table_deltas_and_compaction(spark):
+    from catchment.sources.storage import new_stage_path
+    from catchment.streaming.versioned_table import VersionedTable
+
+    def version(place, v, businesses):
+        versions = spark.createDataFrame([(place, v)], "place_id string, _version long")
+        items = spark.createDataFrame([(place, v, b) for b in businesses], "place_id string, _version long, business_id long")
+        return with_markers(items, versions, ["place_id"], "_version")
+
+    table = VersionedTable(new_stage_path(spark, "test-versioned"), ["place_id"], "_version", ["business_id"],
+                           compact_every=2)
+    assert table.read(spark) is None
+    batches = [version("p", 2, [1, 2]), version("q", 1, [7]), version("p", 1, [3]), version("p", 3, [2, 5])]
+    for batch_id, rows in enumerate(batches):
+        table.append(rows, batch_id)
+    table.append(batches[1], 1)  # a replayed batch
+    got = sorted(tuple(r) for r in items_only(table.read(spark)).select("place_id", "business_id").collect())
+    assert got == [("p", 2), ("p", 5), ("q", 7)]
