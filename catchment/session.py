@@ -8,7 +8,6 @@ folder, so a laptop or test run works out of the box while a cluster run never w
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,10 +66,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
-
-
-def app_scratch(spark: SparkSession, purpose: str) -> str:
-    """A new folder path below this application's checkpoint folder, unique per call."""
-    ensure_checkpoint_dir(spark)
-    base = spark.sparkContext.getCheckpointDir().rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -21,11 +21,17 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The fetch loop travels with each task by value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("request_key", T.StringType()),
     T.StructField("status", T.IntegerType()),
