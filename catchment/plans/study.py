@@ -160,13 +160,18 @@ def nearest_k(pairs: DataFrame, k: int = NEARBY_LIMIT) -> DataFrame:
     return head_per_group(pairs, ["place_id"], order, k, rank_col="rank")
 
 
+def kept_businesses(colleges: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The nearest twenty searched businesses within the radius per college, as snapshot fields."""
+    return nearest_k(nearby_pairs(colleges, businesses)).select(
+        "place_id", F.col("rank").cast("int").alias("position"), F.col("name").alias("store_name"),
+        "review_count", "rating", "latitude", "longitude", "price",
+        F.col("distance_m").alias("distance_from_college"))
+
+
 def shop_snapshot(colleges: DataFrame, businesses: DataFrame) -> DataFrame:
     """Per college, the nearest twenty searched businesses within the radius as aligned arrays."""
-    kept = nearest_k(nearby_pairs(colleges, businesses)).select(
-        "place_id", "rank", F.col("name").alias("store_name"), "review_count", "rating", "latitude",
-        "longitude", "price", F.col("distance_m").alias("distance_from_college"))
     anchors = colleges.select("place_id", "normalize_name")
-    return nest_by_key(anchors, kept, "place_id", "rank", SHOP_FIELDS)
+    return nest_by_key(anchors, kept_businesses(colleges, businesses), "place_id", "position", SHOP_FIELDS)
 
 
 def flatten_shops(snapshot: DataFrame) -> DataFrame:
@@ -174,6 +179,13 @@ def flatten_shops(snapshot: DataFrame) -> DataFrame:
     return flatten_nested(snapshot, ["place_id"], SHOP_FIELDS, position_col="position")
 
 
+def flat_shops(colleges: DataFrame, kept: DataFrame) -> DataFrame:
+    """What ``flatten_shops(shop_snapshot(...))`` returns, straight from the kept businesses: one row per
+    college and kept business, and one row of nulls for a college without any."""
+    return colleges.select("place_id").join(kept, on="place_id", how="left") \
+        .select("place_id", "position", *SHOP_FIELDS)
+
+
 # 4. Star schema -------------------------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -251,9 +263,13 @@ def star_schema(college_snap: DataFrame, shop_snap: DataFrame, numbered: DataFra
     numbering (and materializing) it a second time.
     """
     numbered = numbered if numbered is not None else number_colleges(college_snap).frame
+    return star_schema_from_flat(numbered, flatten_shops(shop_snap))
+
+
+def star_schema_from_flat(numbered: DataFrame, flat: DataFrame) -> StarSchema:
+    """The four study tables from numbered colleges and their kept businesses in long form."""
     cities = cities_dimension(numbered)
     colleges = colleges_dimension(numbered, cities)
-    flat = flatten_shops(shop_snap)
     shops, unknown_id = shops_dimension(flat)
     facts = facts_table(flat, colleges, shops.where(F.col("shop_name").isNotNull()), unknown_id)
     return StarSchema(cities, colleges, shops, facts, unknown_id)
@@ -275,10 +291,29 @@ def analysis_rows(colleges: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.withColumn("enrollment_trimmed", trimmed)
 
 
-def analysis_means(colleges: DataFrame, facts: DataFrame) -> DataFrame:
+def analysis_rows_from_flat(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
+    """The same rows as ``analysis_rows`` of the stored tables, from the college snapshot and its kept
+    businesses in long form; no ids, cities or shops are needed for the statistics."""
+    colleges = college_snap.select(
+        "place_id", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
+        parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
+    rows = colleges.join(flat.select("place_id", F.col("review_count").cast("bigint"),
+                                     F.col("rating").cast("double"),
+                                     price_tier(F.col("price")).cast("int").alias("price")),
+                         on="place_id", how="inner")
+    trimmed = F.when((F.col("enrollment") > TRIM_LOW) & (F.col("enrollment") < TRIM_HIGH), F.col("enrollment"))
+    return rows.withColumn("enrollment_trimmed", trimmed)
+
+
+def means_of_rows(rows: DataFrame) -> DataFrame:
     """Mean y per analysis and distinct x, all eight analyses from one scan."""
     pairs = [(f"{x}_vs_{y}", F.col(x), F.col(y)) for x, y in ANALYSES]
-    return group_mean(stack_pairs(analysis_rows(colleges, facts), pairs))
+    return group_mean(stack_pairs(rows, pairs))
+
+
+def analysis_means(colleges: DataFrame, facts: DataFrame) -> DataFrame:
+    """Mean y per analysis and distinct x of the stored colleges and facts."""
+    return means_of_rows(analysis_rows(colleges, facts))
 
 
 def correlations(means: DataFrame) -> DataFrame:
@@ -296,9 +331,14 @@ def all_analyses(spark) -> DataFrame:
 
 
 def study_correlations(colleges: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row per analysis: n points, Pearson r and r squared."""
-    corr = correlations(analysis_means(colleges, facts)).drop("x_column", "y_column")
-    return (all_analyses(colleges.sparkSession).join(corr, on="analysis", how="left")
+    """One row per analysis: n points, Pearson r and r squared, from the stored colleges and facts."""
+    return correlations_of_means(analysis_means(colleges, facts))
+
+
+def correlations_of_means(means: DataFrame) -> DataFrame:
+    """One row per analysis, analyses without points included."""
+    corr = correlations(means).drop("x_column", "y_column")
+    return (all_analyses(means.sparkSession).join(corr, on="analysis", how="left")
             .select("analysis", "x_column", "y_column",
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "r", "r_squared"))
 

@@ -66,15 +66,28 @@ def numbered_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """College and shop snapshots of the local route, both materialized (colleges carry their ids)."""
-    colleges = numbered_snapshot(spark, data_dir)
+    """College and shop snapshots of the local route, both materialized."""
+    colleges = college_snapshot(spark, data_dir)
     shops = _cut(S.shop_snapshot(colleges, read_table(spark, data_dir, "businesses")))
     return colleges, shops
 
 
+def flat_kept(spark: SparkSession, data_dir: str, colleges: DataFrame) -> DataFrame:
+    """Kept businesses per college in long form, as the flattened shop snapshot (without building it)."""
+    return S.flat_shops(colleges, S.kept_businesses(colleges, read_table(spark, data_dir, "businesses")))
+
+
 def schema_of(spark: SparkSession, data_dir: str) -> S.StarSchema:
-    colleges, shops = snapshots(spark, data_dir)
-    return S.star_schema(colleges.drop("college_id"), shops, numbered=colleges)
+    """The star schema of the local route; the long-form kept businesses feed both shops and facts, so
+    they are materialized once."""
+    numbered = numbered_snapshot(spark, data_dir)
+    return S.star_schema_from_flat(numbered, _cut(flat_kept(spark, data_dir, numbered)))
+
+
+def analysis_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means per analysis and x, computed without the id-bearing dimensions the statistics do not need."""
+    colleges = college_snapshot(spark, data_dir)
+    return S.means_of_rows(S.analysis_rows_from_flat(colleges, flat_kept(spark, data_dir, colleges)))
 
 
 def numbered_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +214,8 @@ def load_colleges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shops dimension, unknown shop last."""
-    _, shops = snapshots(spark, data_dir)
-    dim, _ = S.shops_dimension(S.flatten_shops(shops))
+    colleges = college_snapshot(spark, data_dir)
+    dim, _ = S.shops_dimension(flat_kept(spark, data_dir, colleges))
     return dim
 
 
@@ -213,9 +226,10 @@ def load_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_by_shop_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with shops looked up by name alone, so a chain's branches share one id."""
-    colleges_snap, shops_snap = snapshots(spark, data_dir)
-    schema = S.star_schema(colleges_snap.drop("college_id"), shops_snap, numbered=colleges_snap)
-    return S.facts_by_shop_name(S.flatten_shops(shops_snap), schema.colleges, schema.shops, schema.unknown_shop_id)
+    numbered = numbered_snapshot(spark, data_dir)
+    flat = _cut(flat_kept(spark, data_dir, numbered))
+    schema = S.star_schema_from_flat(numbered, flat)
+    return S.facts_by_shop_name(flat, schema.colleges, schema.shops, schema.unknown_shop_id)
 
 
 def store_star_schema(spark: SparkSession, schema: S.StarSchema, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -259,14 +273,12 @@ def load_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shop measure per analysis and distinct college attribute value."""
-    schema = schema_of(spark, data_dir)
-    return S.analysis_means(schema.colleges, schema.facts).select("analysis", "x", "mean_y", "n_rows")
+    return analysis_means(spark, data_dir).select("analysis", "x", "mean_y", "n_rows")
 
 
 def study_correlations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight correlations between college attributes and nearby shops' mean attributes."""
-    schema = schema_of(spark, data_dir)
-    return S.study_correlations(schema.colleges, schema.facts)
+    return S.correlations_of_means(analysis_means(spark, data_dir))
 
 
 def study_wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,11 +325,9 @@ def shared_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart points of the analyses with their in-view flags."""
-    schema = schema_of(spark, data_dir)
-    return S.chart_points(S.analysis_means(schema.colleges, schema.facts))
+    return S.chart_points(analysis_means(spark, data_dir))
 
 
 def linear_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of mean price on trimmed enrollment."""
-    schema = schema_of(spark, data_dir)
-    return S.trimmed_price_fit(S.analysis_means(schema.colleges, schema.facts))
+    return S.trimmed_price_fit(analysis_means(spark, data_dir))
