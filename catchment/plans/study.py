@@ -427,7 +427,7 @@ def catchment_density(colleges: DataFrame, businesses: DataFrame, radius_m: floa
 
 
 def approx_nearby_counts(colleges: DataFrame, businesses: DataFrame, radius_m: float = SEARCH_RADIUS_M,
-                         cube_m: float = 250.0) -> DataFrame:
+                         cube_m: float = 500.0) -> DataFrame:
     """Estimated searched shops within the radius per college, from shop counts per small cube.
 
     Shops are first reduced to one row per occupied ``cube_m`` cube with its count and centre of mass;
