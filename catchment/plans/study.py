@@ -25,7 +25,7 @@ from catchment.functions.numbers import parse_currency, parse_grouped_number, pr
 from catchment.functions.text import token_from_end
 from catchment.operators.dedup import dedup_keep_last, head_per_group
 from catchment.operators.keys import Numbered, encode_first_appearance, number_rows
-from catchment.operators.layers import chart_series, density_grid, point_layer
+from catchment.operators.layers import chart_series, density_grid, point_layer, shared_points
 from catchment.operators.merge import resolve_names, survivorship_merge
 from catchment.operators.nested import flatten_nested, nest_by_key
 from catchment.operators.radius import cube_density, radius_join
@@ -411,9 +411,10 @@ def shop_density(shops: DataFrame) -> DataFrame:
 
 def shared_shops(facts: DataFrame, shops: DataFrame) -> DataFrame:
     """Shops near more than one college, with their names."""
-    named = facts.join(shops.where(F.col("shop_name").isNotNull()).select("shop_id", "shop_name"), on="shop_id")
-    return (named.groupBy("shop_id", "shop_name").agg(F.count_distinct("college_id").alias("colleges"))
-            .where(F.col("colleges") > 1))
+    known = shops.where(F.col("shop_name").isNotNull()).select("shop_id", "shop_name")
+    shared = shared_points(facts.join(known.select("shop_id"), on="shop_id", how="left_semi"),
+                           "shop_id", "college_id", "colleges")
+    return shared.join(known, on="shop_id", how="inner")
 
 
 def catchment_density(colleges: DataFrame, businesses: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchment.operators.merge import resolve_names, survivorship_merge
+from catchment.operators.merge import attach_coordinates, resolve_names, survivorship_merge
 from catchment.plans import study as S
 from catchment.session import ensure_checkpoint_dir, work_root
 from catchment.sources.storage import (append_table, ensure_database, load_snapshot, read_table,
@@ -146,7 +146,7 @@ def geocode_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = raw_tables(spark, data_dir)
     places = resolve_names(_all_listing_rows(t), "college_name", t.aliases) \
         .where(F.col("place_id").isNotNull()).select("place_id").distinct()
-    return places.join(t.gazetteer.select("place_id", "latitude", "longitude"), on="place_id", how="left")
+    return attach_coordinates(places, t.gazetteer)
 
 
 def survivorship_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
