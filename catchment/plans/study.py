@@ -305,6 +305,19 @@ def analysis_rows_from_flat(college_snap: DataFrame, flat: DataFrame) -> DataFra
     return rows.withColumn("enrollment_trimmed", trimmed)
 
 
+def measure_rows(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
+    """The wide table's college name and seven numeric columns, from the college snapshot and its kept
+    businesses in long form. Every fact resolves to its college, city and shop, so these are exactly the
+    wide table's rows for those columns; the id-bearing dimensions are not needed to compute them."""
+    colleges = college_snap.select(
+        "place_id", "normalize_name", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
+        parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
+    return colleges.join(flat, on="place_id", how="inner").select(
+        "normalize_name", "enrollment", "tuition", "year_founded", F.col("review_count").cast("bigint"),
+        F.col("rating").cast("double"), price_tier(F.col("price")).cast("int").alias("price"),
+        F.col("distance_from_college").cast("double"))
+
+
 def means_of_rows(rows: DataFrame) -> DataFrame:
     """Mean y per analysis and distinct x, all eight analyses from one scan."""
     pairs = [(f"{x}_vs_{y}", F.col(x), F.col(y)) for x, y in ANALYSES]

@@ -286,19 +286,25 @@ def study_wide_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.wide_table(schema_of(spark, data_dir))
 
 
+def measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table's name and numeric columns, without building the id-bearing dimensions."""
+    colleges = college_snapshot(spark, data_dir)
+    return S.measure_rows(colleges, flat_kept(spark, data_dir, colleges))
+
+
 def study_pair_plot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """n and r for every pair of the wide table's numeric columns."""
-    return S.pair_plot(S.wide_table(schema_of(spark, data_dir)))
+    return S.pair_plot(measures(spark, data_dir))
 
 
 def column_histograms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-bin histograms of the wide table's numeric columns."""
-    return S.histograms(S.wide_table(schema_of(spark, data_dir)))
+    return S.histograms(measures(spark, data_dir))
 
 
 def distance_review_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's distance and review count in (college, distance) order, numbered."""
-    return S.distance_review_rows(S.wide_table(schema_of(spark, data_dir)))
+    return S.distance_review_rows(measures(spark, data_dir))
 
 
 def study_distance_sample_job(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
