@@ -49,6 +49,16 @@ def with_reach(df: DataFrame, lat: str, lon: str, radius_m: float, cube_m: float
             .withColumn("_cz", F.explode(_cell_range(z, radius_m, cube_m))))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer partitions than that.
+
+    A large table is read in many splits and passes through unchanged; a table stored as a few big row
+    groups would otherwise run the whole distance computation in a few tasks. Round-robin adds no skew.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
                 anchor_lat: str = "latitude", anchor_lon: str = "longitude",
                 cand_lat: str = "latitude", cand_lon: str = "longitude",
@@ -61,7 +71,7 @@ def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
     size = float(cube_m or radius_m)
     a = with_reach(anchors.withColumnsRenamed({anchor_lat: "_alat", anchor_lon: "_alon"}),
                    "_alat", "_alon", radius_m, size)
-    c = with_cube(candidates, cand_lat, cand_lon, size)
+    c = with_cube(spread(candidates), cand_lat, cand_lon, size)
     joined = a.join(c, on=["_cx", "_cy", "_cz"], how="inner")
     dist = haversine_m(F.col("_alat"), F.col("_alon"), F.col(cand_lat), F.col(cand_lon))
     return (joined.withColumn(distance_col, dist)
@@ -76,7 +86,7 @@ def cube_density(points: DataFrame, lat: str, lon: str, cube_m: float) -> DataFr
     number of points; it is the input for approximate radius counts.
     """
     x, y, z = ecef(F.col(lat), F.col(lon))
-    cubes = (with_cube(points, lat, lon, cube_m)
+    cubes = (with_cube(spread(points), lat, lon, cube_m)
              .groupBy("_cx", "_cy", "_cz")
              .agg(F.count(F.lit(1)).alias("points"),
                   F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.avg(z).alias("_mz")))
