@@ -111,7 +111,11 @@ def shop_snapshot_from_responses_job(spark: SparkSession, data_dir: str) -> Data
     return shop_snapshot_from_responses(colleges, api)
 
 
-def study_from_responses_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+# The stored-response route keeps its own tables, apart from the local route's.
+RESPONSES_DATABASE = f"{DEFAULT_DATABASE}_responses"
+
+
+def study_from_responses_job(spark: SparkSession, data_dir: str, database: str = RESPONSES_DATABASE) -> DataFrame:
     """The eight correlations along the stored-response route; saves both snapshots and stores the tables."""
     api = responses(spark, data_dir)
     root = snapshot_root(spark) + "/responses"
