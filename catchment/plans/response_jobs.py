@@ -13,8 +13,7 @@ from catchment.operators.upsert import items_only, newest_group_rows, with_marke
 from catchment.plans import study as S
 from catchment.plans import study_sql as Q
 from catchment.plans.study_jobs import DEFAULT_DATABASE, snapshot_root, store_star_schema
-from catchment.sources.storage import (drop_table, load_snapshot, read_table, rewrite_table, save_snapshot,
-                                       table_or_none)
+from catchment.sources.storage import drop_table, read_table, rewrite_table, save_snapshot, table_or_none
 
 SEARCH_TABLE = "nearby_businesses"
 SEARCH_COLUMNS = ["place_id", "business_id", "rank", "name", "review_count", "rating", "latitude", "longitude",
@@ -121,10 +120,8 @@ def study_from_responses_job(spark: SparkSession, data_dir: str, database: str =
     root = snapshot_root(spark) + "/responses"
     colleges = college_snapshot_from_responses(read_table(spark, data_dir, "wiki_rows"),
                                                read_table(spark, data_dir, "directory_rows"), api)
-    save_snapshot(colleges, root, "college_snapshot")
-    colleges = load_snapshot(spark, root, "college_snapshot")
-    save_snapshot(shop_snapshot_from_responses(colleges, api), root, "shop_snapshot")
-    shops = load_snapshot(spark, root, "shop_snapshot")
+    colleges = spark.read.parquet(save_snapshot(colleges, root, "college_snapshot"))
+    shops = spark.read.parquet(save_snapshot(shop_snapshot_from_responses(colleges, api), root, "shop_snapshot"))
     schema = S.star_schema(colleges, shops)
     store_star_schema(spark, schema, database)
     stored_colleges = spark.table(f"`{database}`.`colleges`")

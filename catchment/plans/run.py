@@ -44,12 +44,11 @@ def run_study(spark: SparkSession, data_dir: str, mode: str = "remote", run_dir:
     else:
         t = raw_tables(spark, data_dir)
         if colleges is None:
-            save_snapshot(S.college_snapshot(t.wiki, t.directory, t.aliases, t.gazetteer), run_dir,
-                          "college_snapshot")
-            colleges = load_snapshot(spark, run_dir, "college_snapshot")
+            built = S.college_snapshot(t.wiki, t.directory, t.aliases, t.gazetteer)
+            colleges = spark.read.parquet(save_snapshot(built, run_dir, "college_snapshot"))
         if shops is None:
-            save_snapshot(S.shop_snapshot(colleges, t.businesses), run_dir, "shop_snapshot")
-            shops = load_snapshot(spark, run_dir, "shop_snapshot")
+            shops = spark.read.parquet(save_snapshot(S.shop_snapshot(colleges, t.businesses), run_dir,
+                                                     "shop_snapshot"))
     store_star_schema(spark, S.star_schema(colleges, shops), database)
     return S.study_correlations(spark.table(f"`{database}`.`colleges`"), spark.table(f"`{database}`.`facts`"))
 

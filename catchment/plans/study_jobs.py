@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from catchment.operators.merge import attach_coordinates, resolve_names, survivorship_merge
 from catchment.plans import study as S
 from catchment.session import ensure_checkpoint_dir, work_root
-from catchment.sources.storage import (append_table, ensure_database, load_snapshot, read_table,
-                                       recreate_tables, replace_table, save_snapshot)
+from catchment.sources.storage import (append_table, ensure_database, read_table, recreate_tables,
+                                       replace_table, save_snapshot)
 
 # The four study tables and their declared columns.
 STUDY_TABLES = {
@@ -115,9 +115,7 @@ def build_shop_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the shop snapshot and read the saved copy back."""
     _, shops = snapshots(spark, data_dir)
-    root = snapshot_root(spark)
-    save_snapshot(shops, root, "shop_snapshot")
-    return load_snapshot(spark, root, "shop_snapshot")
+    return spark.read.parquet(save_snapshot(shops, snapshot_root(spark), "shop_snapshot"))
 
 
 def flatten_shop_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
