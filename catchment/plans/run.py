@@ -2,7 +2,8 @@
 
 ``remote`` mode builds each snapshot that the run folder does not hold completely yet and saves it; a rerun
 after a stop therefore resumes from every snapshot that was fully written and rebuilds only the rest.
-``local`` mode only loads; when a snapshot is missing it reports which and returns no rows.
+``local`` mode only loads; when a snapshot is missing it reports which and returns no rows. A shop snapshot
+is named after the college snapshot version it was searched for, so the two always belong together.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catchment.plans import study as S
 from catchment.plans.study_jobs import DEFAULT_DATABASE, raw_tables, store_star_schema
 from catchment.session import work_root
-from catchment.sources.storage import load_snapshot, save_snapshot
+from catchment.sources.storage import latest_snapshot_path, save_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -28,27 +29,36 @@ def default_run_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{work_root(spark)}/study-runs/{digest}"
 
 
+def shop_snapshot_name(college_path: str) -> str:
+    """Name of the shop snapshot built from one college snapshot version, so a rerun never pairs a college
+    snapshot with shops searched for another one."""
+    return f"shop_snapshot-{college_path.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def run_study(spark: SparkSession, data_dir: str, mode: str = "remote", run_dir: str | None = None,
               database: str = DEFAULT_DATABASE) -> DataFrame:
     """Run the study in ``local`` or ``remote`` mode; returns the eight correlations."""
     if mode not in ("local", "remote"):
         raise ValueError(f"mode must be 'local' or 'remote', not {mode!r}")
     run_dir = run_dir or default_run_dir(spark, data_dir)
-    colleges = load_snapshot(spark, run_dir, "college_snapshot")
-    shops = load_snapshot(spark, run_dir, "shop_snapshot")
+    college_path = latest_snapshot_path(spark, run_dir, "college_snapshot")
+    shop_path = latest_snapshot_path(spark, run_dir, shop_snapshot_name(college_path)) if college_path else None
     if mode == "local":
-        missing = [name for name, df in (("college_snapshot", colleges), ("shop_snapshot", shops)) if df is None]
+        missing = [name for name, path in (("college_snapshot", college_path), ("shop_snapshot", shop_path))
+                   if path is None]
         if missing:
             log.warning("missing snapshot(s) in %s: %s", run_dir, ", ".join(missing))
             return spark.createDataFrame([], RESULT_SCHEMA)
     else:
         t = raw_tables(spark, data_dir)
-        if colleges is None:
+        if college_path is None:
             built = S.college_snapshot(t.wiki, t.directory, t.aliases, t.gazetteer)
-            colleges = spark.read.parquet(save_snapshot(built, run_dir, "college_snapshot"))
-        if shops is None:
-            shops = spark.read.parquet(save_snapshot(S.shop_snapshot(colleges, t.businesses), run_dir,
-                                                     "shop_snapshot"))
+            college_path = save_snapshot(built, run_dir, "college_snapshot")
+        if shop_path is None:
+            colleges = spark.read.parquet(college_path)
+            shop_path = save_snapshot(S.shop_snapshot(colleges, t.businesses), run_dir,
+                                      shop_snapshot_name(college_path))
+    colleges, shops = spark.read.parquet(college_path), spark.read.parquet(shop_path)
     store_star_schema(spark, S.star_schema(colleges, shops), database)
     return S.study_correlations(spark.table(f"`{database}`.`colleges`"), spark.table(f"`{database}`.`facts`"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from catchment.operators.responses import request_outcomes
 from catchment.plans import response_jobs as R
 from catchment.plans import study_jobs as SJ
-from catchment.plans.run import run_study
+from catchment.plans.run import run_study, shop_snapshot_name
 from catchment.sources.listings import scrape_listings
 from catchment.sources.storage import new_stage_path, save_snapshot
 from catchment.streaming import jobs as ST
@@ -94,8 +94,8 @@ def test_study_run_resumes_from_complete_snapshots_only(spark, folder):
     expected = canonical(SJ.study_correlations_job(spark, folder))
     run_dir = new_stage_path(spark, "test-resume")
     # As if a run stopped after saving the college snapshot, midway through writing the shop snapshot.
-    save_snapshot(SJ.college_snapshot(spark, folder), run_dir, "college_snapshot")
-    partial = os.path.join(run_dir.replace("file:", ""), "shop_snapshot", "v9999999999999-partial")
+    college_path = save_snapshot(SJ.college_snapshot(spark, folder), run_dir, "college_snapshot")
+    partial = os.path.join(run_dir.replace("file:", ""), shop_snapshot_name(college_path), "v9999999999999-partial")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000.parquet"), "w") as f:
         f.write("not a finished file")
