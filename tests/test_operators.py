@@ -4,7 +4,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from catchment.functions import haversine_m
 from catchment.operators.dedup import dedup_keep_last, duplicates_after_first, duplicates_all, head_per_group
 from catchment.operators.keys import encode_first_appearance, number_rows
 from catchment.operators.merge import best_alias_candidates, survivorship_merge
