@@ -25,6 +25,8 @@ def build_session(app_name: str = "catchment", master: str | None = None, shuffl
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Let Spark remove checkpoint files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         # Whole HTML pages cross into Python; 2,000 pages of about 20 KB keep an Arrow batch near 40 MB.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
