@@ -35,9 +35,13 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    """Write a CSV folder with a header row, replacing the folder's previous content."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a CSV folder with a header row, replacing the folder's previous content; with
+    ``partition_by``, one sub-folder per value of those columns."""
+    writer = df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
     return path
 
 
@@ -60,6 +64,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def save_snapshot(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new complete version of snapshot ``name`` below ``root``; returns its folder."""
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

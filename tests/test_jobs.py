@@ -146,3 +146,10 @@ def test_flatten_then_group_restores_snapshot(spark, folder):
     for r in shops.collect():
         assert rebuilt.get(r.place_id, []) == r.store_name
     assert regrouped.count() == shops.count()
+
+
+def test_staging_a_single_site(spark):
+    from catchment.plans.page_jobs import RECORD_SCHEMA, stage_listings
+    records = spark.createDataFrame([(1, "directory", 1, "Alder College", "https://x.example/a", " ", "950", None, None)],
+                                    RECORD_SCHEMA)
+    assert [tuple(r) for r in stage_listings(spark, records).collect()] == [tuple(r) for r in records.collect()]
