@@ -50,10 +50,14 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 _READ_NULL = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` by header, with the given schema."""
-    return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-            .option("enforceSchema", "false").option("nullValue", _READ_NULL).schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a CSV folder written by ``write_csv`` by header, with the given schema or, without one, with
+    column types inferred from the data (an extra pass over the files)."""
+    reader = (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+              .option("nullValue", _READ_NULL))
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.option("enforceSchema", "false").schema(schema).csv(path)
 
 
 # Snapshots ------------------------------------------------------------------------------------------------

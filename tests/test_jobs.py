@@ -153,3 +153,11 @@ def test_staging_a_single_site(spark):
     records = spark.createDataFrame([(1, "directory", 1, "Alder College", "https://x.example/a", " ", "950", None, None)],
                                     RECORD_SCHEMA)
     assert [tuple(r) for r in stage_listings(spark, records).collect()] == [tuple(r) for r in records.collect()]
+
+
+def test_csv_inferred_types(spark):
+    # Made-up listing rows.
+    df = spark.createDataFrame([(1, "Alder, College", 1901), (2, None, 1950)], "row_ord long, name string, year int")
+    back = read_csv(spark, write_csv(df, new_stage_path(spark, "test-infer")))
+    assert dict(back.dtypes) == {"row_ord": "int", "name": "string", "year": "int"}
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Alder, College", 1901), (2, None, 1950)]
