@@ -283,26 +283,17 @@ def facts_by_shop_name(flat_shops: DataFrame, colleges: DataFrame, shops: DataFr
 
 # 5. Analysis ----------------------------------------------------------------------------------------------
 
+def with_trimmed_enrollment(rows: DataFrame) -> DataFrame:
+    """Add enrollment_trimmed: the enrollment when inside the trim range, else null."""
+    inside = (F.col("enrollment") > TRIM_LOW) & (F.col("enrollment") < TRIM_HIGH)
+    return rows.withColumn("enrollment_trimmed", F.when(inside, F.col("enrollment")))
+
+
 def analysis_rows(colleges: DataFrame, facts: DataFrame) -> DataFrame:
-    """Colleges joined to their facts, with the trimmed enrollment."""
+    """Stored colleges joined to their facts, with the trimmed enrollment."""
     rows = colleges.select("college_id", "enrollment", "tuition", "year_founded") \
         .join(facts.select("college_id", "review_count", "rating", "price"), on="college_id", how="inner")
-    trimmed = F.when((F.col("enrollment") > TRIM_LOW) & (F.col("enrollment") < TRIM_HIGH), F.col("enrollment"))
-    return rows.withColumn("enrollment_trimmed", trimmed)
-
-
-def analysis_rows_from_flat(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
-    """The same rows as ``analysis_rows`` of the stored tables, from the college snapshot and its kept
-    businesses in long form; no ids, cities or shops are needed for the statistics."""
-    colleges = college_snap.select(
-        "place_id", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
-        parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
-    rows = colleges.join(flat.select("place_id", F.col("review_count").cast("bigint"),
-                                     F.col("rating").cast("double"),
-                                     price_tier(F.col("price")).cast("int").alias("price")),
-                         on="place_id", how="inner")
-    trimmed = F.when((F.col("enrollment") > TRIM_LOW) & (F.col("enrollment") < TRIM_HIGH), F.col("enrollment"))
-    return rows.withColumn("enrollment_trimmed", trimmed)
+    return with_trimmed_enrollment(rows)
 
 
 def measure_rows(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
@@ -318,6 +309,12 @@ def measure_rows(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
         F.col("distance_from_college").cast("double"))
 
 
+def analysis_rows_from_flat(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
+    """The same rows as ``analysis_rows`` of the stored tables, from the college snapshot and its kept
+    businesses in long form."""
+    return with_trimmed_enrollment(measure_rows(college_snap, flat))
+
+
 def means_of_rows(rows: DataFrame) -> DataFrame:
     """Mean y per analysis and distinct x, all eight analyses from one scan."""
     pairs = [(f"{x}_vs_{y}", F.col(x), F.col(y)) for x, y in ANALYSES]
