@@ -182,19 +182,19 @@ def nearby_top_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def colleges_without_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colleges without any searched business in range."""
-    colleges = numbered_colleges(spark, data_dir)
+    colleges = numbered_snapshot(spark, data_dir)  # ids only; no city key needed
     return S.colleges_without_shops(colleges, read_table(spark, data_dir, "businesses"))
 
 
 def catchment_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searched shops within the radius per college, uncapped, and per square kilometre."""
-    colleges = numbered_colleges(spark, data_dir)
+    colleges = numbered_snapshot(spark, data_dir)  # ids only; no city key needed
     return S.catchment_density(colleges, read_table(spark, data_dir, "businesses"))
 
 
 def approx_nearby_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated searched shops within the radius per college, for very large business tables."""
-    colleges = numbered_colleges(spark, data_dir)
+    colleges = numbered_snapshot(spark, data_dir)  # ids only; no city key needed
     return S.approx_nearby_counts(colleges, read_table(spark, data_dir, "businesses"))
 
 
