@@ -14,7 +14,7 @@ pages) share them:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,13 +188,40 @@ def flat_shops(colleges: DataFrame, kept: DataFrame) -> DataFrame:
 
 # 4. Star schema -------------------------------------------------------------------------------------------
 
-@dataclass(frozen=True)
 class StarSchema:
-    cities: DataFrame
-    colleges: DataFrame
-    shops: DataFrame
-    facts: DataFrame
-    unknown_shop_id: int
+    """The four study tables of numbered colleges and their kept businesses in long form.
+
+    Each table is built when first used, so a job that needs only the facts never numbers the cities.
+    """
+
+    def __init__(self, numbered: DataFrame, flat: DataFrame):
+        self._numbered = numbered
+        self._flat = flat
+
+    @cached_property
+    def cities(self) -> DataFrame:
+        return cities_dimension(self._numbered)
+
+    @cached_property
+    def colleges(self) -> DataFrame:
+        return colleges_dimension(self._numbered, self.cities)
+
+    @cached_property
+    def _shops(self) -> tuple[DataFrame, int]:
+        return shops_dimension(self._flat)
+
+    @property
+    def shops(self) -> DataFrame:
+        return self._shops[0]
+
+    @property
+    def unknown_shop_id(self) -> int:
+        return self._shops[1]
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        known = self.shops.where(F.col("shop_name").isNotNull())
+        return facts_table(self._flat, self._numbered, known, self.unknown_shop_id)
 
 
 def number_colleges(snapshot: DataFrame) -> Numbered:
@@ -268,11 +295,7 @@ def star_schema(college_snap: DataFrame, shop_snap: DataFrame, numbered: DataFra
 
 def star_schema_from_flat(numbered: DataFrame, flat: DataFrame) -> StarSchema:
     """The four study tables from numbered colleges and their kept businesses in long form."""
-    cities = cities_dimension(numbered)
-    colleges = colleges_dimension(numbered, cities)
-    shops, unknown_id = shops_dimension(flat)
-    facts = facts_table(flat, colleges, shops.where(F.col("shop_name").isNotNull()), unknown_id)
-    return StarSchema(cities, colleges, shops, facts, unknown_id)
+    return StarSchema(numbered, flat)
 
 
 def facts_by_shop_name(flat_shops: DataFrame, colleges: DataFrame, shops: DataFrame, unknown_id: int) -> DataFrame:
