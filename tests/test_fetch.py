@@ -37,6 +37,7 @@ def test_retries_and_attempts(spark):
                           transport_factory=ScriptedTransport, headers={"Authorization": "made-up-token"},
                           policy=FetchPolicy(retry_statuses=frozenset({500}), max_retries=10, wait_s=3.0),
                           partitions=2, sleep=expect_three_seconds)
+    assert got.count() == 4  # one call sequence per distinct non-null key
     result = {r.request_key: (r.status, r.attempts) for r in got.collect()}
     assert result == {"flaky": (200, 3), "down": (500, 11), "missing": (404, 1), "fine": (200, 1)}
     body = json.loads(got.where("request_key = 'fine'").first().body)

@@ -192,3 +192,13 @@ def test_versioned_table_deltas_and_compaction(spark):
     table.append(batches[1], 1)  # a replayed batch
     got = sorted(tuple(r) for r in items_only(table.read(spark)).select("place_id", "business_id").collect())
     assert got == [("p", 2), ("p", 5), ("q", 7)]
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from catchment.operators.radius import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(wide).rdd.getNumPartitions() == cores * 2
+    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
