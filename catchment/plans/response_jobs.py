@@ -13,9 +13,12 @@ from catchment.operators.upsert import items_only, newest_group_rows, with_marke
 from catchment.plans import study as S
 from catchment.plans import study_sql as Q
 from catchment.plans.study_jobs import DEFAULT_DATABASE, snapshot_root, store_star_schema
-from catchment.sources.storage import drop_table, read_table, rewrite_table, save_snapshot, table_or_none
+from catchment.sources.storage import (create_partitioned_table, drop_table, overwrite_partitions, read_table,
+                                       save_snapshot, table_or_none)
 
 SEARCH_TABLE = "nearby_businesses"
+# Buckets of place ids in the nearby-business table; a merge rewrites only the buckets it touches.
+PLACE_BUCKETS = 64
 SEARCH_COLUMNS = ["place_id", "business_id", "rank", "name", "review_count", "rating", "latitude", "longitude",
                   "distance", "price", "categories"]
 
@@ -155,11 +158,19 @@ def merge_search_answers(spark: SparkSession, api_batch: DataFrame, database: st
 
     Each place keeps exactly the businesses of its newest successful answer; rows the newer answer dropped
     disappear. Merging batches in any order, or a batch twice, gives the same table.
+
+    The table is partitioned into ``PLACE_BUCKETS`` buckets of place ids, and a merge rewrites only the
+    buckets its places fall in (dynamic partition overwrite), so its cost follows the batch, not the table.
     """
+    incoming = search_answer_rows(api_batch).withColumn("_bucket", _place_bucket())
     current = table_or_none(spark, database, table)
-    merged = newest_group_rows(current, search_answer_rows(api_batch), ["place_id"], "_version",
-                               ["business_id"])
-    return rewrite_table(merged, database, table)
+    if current is None:
+        merged = newest_group_rows(None, incoming, ["place_id"], "_version", ["business_id"])
+        return create_partitioned_table(merged, database, table, "_bucket")
+    touched = incoming.select("_bucket").distinct()  # at most PLACE_BUCKETS rows
+    affected = current.join(F.broadcast(touched), on="_bucket", how="left_semi")
+    merged = newest_group_rows(affected, incoming, ["place_id"], "_version", ["business_id"])
+    return overwrite_partitions(merged.select(*current.columns), database, table)
 
 
 def nearby_business_view(stored: DataFrame) -> DataFrame:
@@ -167,6 +178,10 @@ def nearby_business_view(stored: DataFrame) -> DataFrame:
     return items_only(stored).select(*SEARCH_COLUMNS).withColumn("rank", F.col("rank").cast("int"))
 
 
+def _place_bucket():
+    return F.pmod(F.xxhash64(F.col("place_id")), F.lit(PLACE_BUCKETS)).cast("int")
+
+
 def search_results_upsert_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Rebuild the nearby-business table by upserting all stored responses into an empty table."""
     drop_table(spark, database, SEARCH_TABLE)

@@ -137,17 +137,29 @@ def table_or_none(spark: SparkSession, database: str, table: str) -> DataFrame |
     return spark.table(name) if spark.catalog.tableExists(f"{database}.{table}") else None
 
 
-def rewrite_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Replace a table with rows that may be computed from the table itself.
+def create_partitioned_table(df: DataFrame, database: str, table: str, partition_col: str) -> DataFrame:
+    """Create a Parquet table partitioned by one column from the rows."""
+    ensure_database(df.sparkSession, database)
+    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col) \
+        .saveAsTable(f"`{database}`.`{table}`")
+    return df.sparkSession.table(f"`{database}`.`{table}`")
+
 
-    The rows are checkpointed to the shared folder first, so the write no longer reads the table it
-    replaces, and a lost executor during the write recomputes from the checkpoint.
-    """
+def overwrite_partitions(df: DataFrame, database: str, table: str) -> DataFrame:
+    """Replace only the partitions present in the rows (columns in table order), which may be computed
+    from the table itself: the rows are checkpointed first, so the write no longer reads what it replaces."""
     from catchment.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(df.sparkSession)
-    ensure_database(df.sparkSession, database)
-    df.checkpoint(eager=True).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{table}`")
-    return df.sparkSession.table(f"`{database}`.`{table}`")
+    spark = df.sparkSession
+    rows = df.checkpoint(eager=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(f"`{database}`.`{table}`", overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    return spark.table(f"`{database}`.`{table}`")
 
 
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
