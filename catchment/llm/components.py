@@ -1,0 +1,36 @@
+"""Connected components of a link table, found by joins alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from catchment.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """One row ``node, component`` for each linked node; the component is its smallest node.
+
+    Large-star and small-star steps take turns: every node hands its neighbours on to the smallest node it
+    knows, until all edges point straight at the smallest node of their component. The number of turns grows
+    with the logarithm of a component's size. Each turn is checkpointed, so a lost executor costs one turn.
+    Links of a node with itself or with null say nothing and are ignored.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
+             .distinct().checkpoint())
+    before = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        edges = (large.join(low, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(low).distinct().checkpoint())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select("v", "v").distinct())
