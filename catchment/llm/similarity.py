@@ -6,8 +6,9 @@ with its own transpose. That product is formed in blocks of shingles, and only w
 - Documents with equal shingle sets are one class and enter once.
 - A document's shingles are ordered from rare to frequent. Two documents that reach the threshold must share
   one among the first ``n - ceil(t * n) + 1`` of each, so only those enter the product.
-- The overlap counted there plus all that may lie beyond it has to reach ``t / (1 + t)`` of both sizes.
-  Pairs below that bound are discarded; the rest are settled on the whole sets.
+- Sizes ``n`` and ``m`` need an overlap of ``t / (1 + t) * (n + m)``, so of two given documents even fewer first
+  shingles must meet, and several of them. Pairs whose counted overlap stays below that bound are discarded; the
+  rest are settled on the whole sets.
 - Classes that links have already joined need no further comparison. A first product compares each class
   only with its neighbours in size, which joins large groups of near copies; the second forms every pair
   between different groups. So a group costs about its size instead of its square, and no link between
@@ -41,9 +42,10 @@ COUNTERS = 1 << 22
 SLICES = 32
 BLOCK_ENTRIES = 1_000_000
 HEAVY = 20_000
+NEIGHBOURS = 4
 SET_BYTES = 5  # of each shingle's hash, enough to tell the shingles of two documents apart
 
-_BLOCK = "block int, shingles binary, fingerprints binary, sizes binary"
+_BLOCK = "block int, shingles binary, fingerprints binary, sizes binary, places binary"
 
 
 def _fingerprint(shingles: np.ndarray) -> int:
@@ -100,7 +102,7 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], counts: np.ndarray, block
     """The entries of the product's matrix, grouped into blocks of shingles."""
     seen: set[int] = set()
     for batch in batches:
-        shingles, prints, sizes = [], [], []
+        shingles, prints, sizes, places = [], [], [], []
         for own in shingle_sets(batch.column(0)):
             fingerprint = _fingerprint(own) if len(own) else None
             if fingerprint is None or fingerprint in seen:
@@ -113,6 +115,7 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], counts: np.ndarray, block
             parts = 1 + often[first] // HEAVY
             sizes.append(np.uint32(len(own)) | ((parts > 1).astype(np.uint32) << np.uint32(31)))
             prints.append(np.full(len(first), fingerprint, np.int64))
+            places.append(np.arange(len(first), dtype=np.uint32))
             block = mix(shingles[-1] + (np.uint64(fingerprint & 0xFFFFFFFF) % parts.astype(np.uint64)))
             shingles[-1] = np.stack([block % np.uint64(blocks), shingles[-1]])
         if not shingles:
@@ -122,24 +125,24 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], counts: np.ndarray, block
         at, starts = np.unique(block[order], return_index=True)
         cut = lambda x: pa.array([p.tobytes() for p in np.split(x[order], starts[1:])], pa.binary())
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), cut(shingle), cut(np.concatenate(prints)),
-                                          cut(np.concatenate(sizes))],
-                                         ["block", "shingles", "fingerprints", "sizes"])
+                                          cut(np.concatenate(sizes)), cut(np.concatenate(places))],
+                                         ["block", "shingles", "fingerprints", "sizes", "places"])
 
 
 def _shared_entries(block: pa.Table) -> pa.Table:
     """The entries of one block whose shingle occurs in more than one class."""
     column = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
     shingle, fingerprint = column("shingles", np.int64), column("fingerprints", np.int64)
-    size = column("sizes", np.uint32)
+    size, place = column("sizes", np.uint32), column("places", np.uint32)
     order = np.lexsort((fingerprint, shingle))
-    shingle, fingerprint, size = shingle[order], fingerprint[order], size[order]
+    shingle, fingerprint, size, place = shingle[order], fingerprint[order], size[order], place[order]
     new = np.ones(len(order), bool)
     new[1:] = (shingle[1:] != shingle[:-1]) | (fingerprint[1:] != fingerprint[:-1])
-    shingle, fingerprint, size = shingle[new], fingerprint[new], size[new]
+    shingle, fingerprint, size, place = shingle[new], fingerprint[new], size[new], place[new]
     same = shingle[1:] == shingle[:-1]
     shared = np.append(same, False) | np.insert(same, 0, False) | (size >> np.uint32(31)).astype(bool)
     return pa.table({"shingle": shingle[shared], "fingerprint": fingerprint[shared],
-                     "n": (size[shared] & np.uint32(0x7FFFFFFF)).astype(np.int64)})
+                     "n": (size[shared] & np.uint32(0x7FFFFFFF)).astype(np.int64), "place": place[shared].astype(np.int64)})
 
 
 def _pack_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +176,14 @@ def _keep_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _reaches(common: Column, n: Column, m: Column, percent: int) -> Column:
-    """Whether an overlap of ``common`` among the first shingles leaves the threshold within reach."""
-    beyond = F.ceil(F.greatest(n, m) * percent / 100) - 1
-    return (common + beyond) * (100 + percent) >= (n + m) * percent
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """The overlap that links sets of these sizes."""
+    return F.ceil((n + m) * percent / (100 + percent))
+
+
+def _more(n: Column, m: Column) -> Column:
+    """How many of the first shingles two documents must share; they then look so many places further."""
+    return F.floor(F.least(n, m) / 20) + 1
 
 
 def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
@@ -211,7 +218,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     entries = members.agg(F.sum("n_shingles")).first()[0] * (100 - percent) / 100
     blocks = 1 + int(entries / BLOCK_ENTRIES)
     shared = (texts.mapInArrow(lambda batches: _first_shingles(batches, counts.value, blocks, percent), _BLOCK)
-              .groupBy("block").applyInArrow(_shared_entries, "shingle bigint, fingerprint bigint, n bigint")
+              .groupBy("block").applyInArrow(_shared_entries, "shingle bigint, fingerprint bigint, n bigint, place bigint")
               .checkpoint())
     sets = (texts.mapInArrow(_pack_sets, "fingerprint bigint, shingles binary")
             .join(shared.select("fingerprint").distinct().hint("shuffle_hash"), "fingerprint", "left_semi")
@@ -226,7 +233,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     near = connected_components(links(_neighbours(shared, percent)))
     grouped = (shared.join(near, shared.fingerprint == near.node, "left")
-               .select("shingle", "fingerprint", "n", F.coalesce("component", "fingerprint").alias("grp")))
+               .select("shingle", "fingerprint", "n", "place", F.coalesce("component", "fingerprint").alias("grp")))
     between = links(_between_groups(grouped, percent))
     groups = near.select(F.col("node").alias("a"), F.col("component").alias("b"))
     near = connected_components(groups.union(between))
@@ -238,19 +245,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs worth comparing first: each class with the smallest that shares a shingle, and with the next one
-    in size among a share of them."""
+    """Pairs worth comparing first: of each shingle, every class with the smallest and with the next one in size
+    among a share of them. Each class keeps the few partners it meets most often."""
     order = W.Window.partitionBy("shingle", F.pmod("fingerprint", F.lit(16))).orderBy("n", "fingerprint")
     smallest = shared.groupBy("shingle").agg(F.min(F.struct("n", "fingerprint")).alias("other"))
-    pairs = (shared.join(smallest, "shingle").select("fingerprint", "n", "other")
-             .union(shared.select("fingerprint", "n", F.lag(F.struct("n", "fingerprint")).over(order))))
-    return (pairs.where(F.col("fingerprint") != F.col("other.fingerprint"))
-            .groupBy(F.least("fingerprint", "other.fingerprint").alias("a"),
-                     F.greatest("fingerprint", "other.fingerprint").alias("b"))
-            .agg(F.count("*").alias("common"), F.min(F.least("n", "other.n")).alias("n"),
-                 F.max(F.greatest("n", "other.n")).alias("m"))
-            .where(_sizes_fit(F.col("n"), F.col("m"), percent)
-                   & _reaches(F.col("common"), F.col("n"), F.col("m"), percent)))
+    most_often = W.Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    return (shared.join(smallest, "shingle").select("fingerprint", "n", "other")
+            .union(shared.select("fingerprint", "n", F.lag(F.struct("n", "fingerprint")).over(order)))
+            .where((F.col("fingerprint") != F.col("other.fingerprint"))
+                   & _sizes_fit(F.col("n"), F.col("other.n"), percent))
+            .groupBy(F.col("fingerprint").alias("a"), F.col("other.fingerprint").alias("b")).count()
+            .withColumn("_n", F.row_number().over(most_often)).where(F.col("_n") <= NEIGHBOURS)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
@@ -265,10 +271,12 @@ def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     rows = grouped.join(largest.select("shingle", "most"), "shingle")
     left, right = rows.where("grp != most").alias("l"), rows.alias("r")
     once = (F.col("r.grp") == F.col("r.most")) | (F.col("l.fingerprint") < F.col("r.fingerprint"))
+    n, m = F.col("l.n"), F.col("r.n")
+    beyond = _needed(n, m, percent) - _more(n, m)
+    early = (F.col("l.place") < n - beyond) & (F.col("r.place") < m - beyond)
     return (left.join(right, "shingle")
-            .where((F.col("l.grp") != F.col("r.grp")) & once & _sizes_fit(F.col("l.n"), F.col("r.n"), percent))
+            .where((F.col("l.grp") != F.col("r.grp")) & once & _sizes_fit(n, m, percent) & early)
             .groupBy(F.least("l.fingerprint", "r.fingerprint").alias("a"),
                      F.greatest("l.fingerprint", "r.fingerprint").alias("b"))
-            .agg(F.count("*").alias("common"), F.min(F.least("l.n", "r.n")).alias("n"),
-                 F.max(F.greatest("l.n", "r.n")).alias("m"))
-            .where(_reaches(F.col("common"), F.col("n"), F.col("m"), percent)))
+            .agg(F.count("*").alias("common"), F.min(_more(n, m)).alias("more"))
+            .where("common >= more").select("a", "b"))
