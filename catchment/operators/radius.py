@@ -7,8 +7,9 @@ than its arc, so every pair within ``radius`` shares a cube, and because a candi
 produced twice. The exact haversine filter then keeps the true pairs. This holds across the 180° meridian
 and at the poles, where latitude/longitude grids break down.
 
-Only the anchor side is replicated (at most 27 copies with the default cube size), the large candidate side
-is scanned once, and a cube crowded with candidates is split by AQE's skew-join handling.
+Only the anchor side is replicated (at most 27 cubes with the default size, times the parts), and the large
+candidate side is scanned once. Each cube's candidates are dealt into parts, so a crowded cube is shared by several
+tasks whatever its size.
 """
 
 from __future__ import annotations
@@ -49,20 +50,11 @@ def with_reach(df: DataFrame, lat: str, lon: str, radius_m: float, cube_m: float
             .withColumn("_cz", F.explode(_cell_range(z, radius_m, cube_m))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer partitions than that.
-
-    A large table is read in many splits and passes through unchanged; a table stored as a few big row
-    groups would otherwise run the whole distance computation in a few tasks. Round-robin adds no skew.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
                 anchor_lat: str = "latitude", anchor_lon: str = "longitude",
                 cand_lat: str = "latitude", cand_lon: str = "longitude",
-                distance_col: str = "distance_m", cube_m: float | None = None) -> DataFrame:
+                distance_col: str = "distance_m", cube_m: float | None = None,
+                parts: int = 8) -> DataFrame:
     """Inner join of anchors and candidates at haversine distance <= ``radius_m``, with the distance.
 
     Column names of the two sides must not collide, except for the coordinate names, which are taken
@@ -71,12 +63,16 @@ def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
     size = float(cube_m or radius_m)
     a = with_reach(anchors.withColumnsRenamed({anchor_lat: "_alat", anchor_lon: "_alon"}),
                    "_alat", "_alon", radius_m, size)
-    c = with_cube(spread(candidates), cand_lat, cand_lon, size)
-    joined = a.join(c, on=["_cx", "_cy", "_cz"], how="inner")
+    c = with_cube(candidates, cand_lat, cand_lon, size)
+    # Every cube is split into parts by a hash of the candidate; anchors are listed once for each part. The
+    # hint keeps the join on these keys even where a side is small, so it never runs in the scan's few tasks.
+    a = a.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    c = c.withColumn("_part", F.pmod(F.xxhash64(*candidates.columns), F.lit(parts)))
+    joined = a.hint("shuffle_hash").join(c, on=["_cx", "_cy", "_cz", "_part"], how="inner")
     dist = haversine_m(F.col("_alat"), F.col("_alon"), F.col(cand_lat), F.col(cand_lon))
     return (joined.withColumn(distance_col, dist)
             .where(F.col(distance_col) <= F.lit(radius_m))
-            .drop("_cx", "_cy", "_cz", "_alat", "_alon"))
+            .drop("_cx", "_cy", "_cz", "_part", "_alat", "_alon"))
 
 
 def cube_density(points: DataFrame, lat: str, lon: str, cube_m: float) -> DataFrame:
@@ -86,7 +82,7 @@ def cube_density(points: DataFrame, lat: str, lon: str, cube_m: float) -> DataFr
     number of points; it is the input for approximate radius counts.
     """
     x, y, z = ecef(F.col(lat), F.col(lon))
-    cubes = (with_cube(spread(points), lat, lon, cube_m)
+    cubes = (with_cube(points, lat, lon, cube_m)
              .groupBy("_cx", "_cy", "_cz")
              .agg(F.count(F.lit(1)).alias("points"),
                   F.avg(x).alias("_mx"), F.avg(y).alias("_my"), F.avg(z).alias("_mz")))

@@ -194,11 +194,27 @@ def test_versioned_table_deltas_and_compaction(spark):
     assert got == [("p", 2), ("p", 5), ("q", 7)]
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from catchment.operators.radius import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))
+def test_one_crowded_cube_is_shared_by_tasks(spark):
+    from catchment.operators.radius import radius_join
+    shops = spark.range(4000).select(F.col("id").alias("shop"), F.lit(10.0).alias("latitude"), (F.col("id") / 1e7).alias("longitude"))
+    place = spark.createDataFrame([("p", 10.0, 0.0)], "place string, latitude double, longitude double")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    pairs = radius_join(place, shops, 1000.0)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == started  # building the join runs nothing
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        rows = pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset(key)
+    assert sum(r["count"] for r in rows) == 4000 and len(rows) > 2
+
+
+def test_constant_columns_have_no_correlation_or_fit(spark):
+    from catchment.operators.stats import correlate_means, linear_fit, pair_matrix
+    df = spark.range(16 * 49, numPartitions=16).select((F.col("id") / 7).alias("a"), F.lit(1.1).alias("b"), F.lit("k").alias("analysis"))
+    for x, y in (("a", "b"), ("b", "a")):
+        assert correlate_means(df, x=x, y=y).first().r is None
+        assert pair_matrix(df, [x, y]).first().r is None
+        assert linear_fit(df, x, y).first().r_squared is None
+    assert linear_fit(df, "b", "a").first().slope is None and linear_fit(df, "a", "b").first().slope is not None
