@@ -54,22 +54,32 @@ SEARCH_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()),
 ])
 
-_LENIENT = {"mode": "PERMISSIVE"}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _decoded(body: Column, schema: T.StructType) -> Column:
+    """The body as a struct; null unless it is one valid JSON value.
+
+    Spark stops reading after the first value. As the only item of an array, a value with text after it is
+    either malformed or one of several.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema), _STRICT)
+    return F.when(F.size(items) == 1, F.get(items, 0))
 
 
 def top_prediction(body: Column) -> Column:
     """Struct (description, place_id) of the first prediction; null when there is none."""
-    return F.get(F.from_json(body, AUTOCOMPLETE_SCHEMA, _LENIENT)["predictions"], 0)
+    return F.get(_decoded(body, AUTOCOMPLETE_SCHEMA)["predictions"], 0)
 
 
 def first_location(body: Column) -> Column:
     """Struct (lat, lng) of the first geocoding result; null when there is none."""
-    return F.get(F.from_json(body, GEOCODE_SCHEMA, _LENIENT)["results"], 0)["geometry"]["location"]
+    return F.get(_decoded(body, GEOCODE_SCHEMA)["results"], 0)["geometry"]["location"]
 
 
 def search_businesses(body: Column) -> Column:
     """Array of business structs of a radius-search body; null when the body has none."""
-    return F.from_json(body, SEARCH_SCHEMA, _LENIENT)["businesses"]
+    return _decoded(body, SEARCH_SCHEMA)["businesses"]
 
 
 def business_fields(b: Column) -> dict[str, Column]:

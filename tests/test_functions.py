@@ -56,3 +56,17 @@ def test_haversine_matches_python_and_nulls(spark, pts):
     assert got == pytest.approx(_hav(*pts), abs=1e-6)
     nulls = spark.createDataFrame([(None, 0.0, 1.0, 1.0)], "a double, b double, c double, d double")
     assert nulls.select(haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0] is None
+
+
+def test_only_valid_json_bodies_are_decoded(spark):
+    from catchment.functions.json import first_location, search_businesses, top_prediction
+    bodies = {
+        top_prediction: '{"predictions": [{"description": "A, B", "place_id": "p"}], "status": "OK"}',
+        first_location: '{"results": [{"geometry": {"location": {"lat": 1.5, "lng": 2}}}]}',
+        search_businesses: '{"businesses": [{"id": "1", "name": "T", "coordinates": {"latitude": 1.0}}], "total": 1}',
+    }
+    for decode, good in bodies.items():
+        bad = [good.replace('"', "'"), good + " and more", good + "}", good + "," + good, good[:-9], "", "null", "[]", None]
+        rows = spark.createDataFrame([(good,), (f" {good}\n",), *((b,) for b in bad)], "body string")
+        decoded = [r[0] for r in rows.coalesce(1).select(decode(F.col("body"))).collect()]
+        assert decoded[0] and decoded[1] == decoded[0] and decoded[2:] == [None] * len(bad), decoded
