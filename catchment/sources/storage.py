@@ -8,9 +8,10 @@ white space is not trimmed and an empty field reads back as null.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -101,6 +102,18 @@ def new_stage_path(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/stage/{purpose}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
+def input_state(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short digest of the files below the paths: their names, sizes and times of change."""
+    seen = []
+    for path in paths:
+        p, fs = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 # Catalog tables -------------------------------------------------------------------------------------------
 
 def ensure_database(spark: SparkSession, database: str) -> None:

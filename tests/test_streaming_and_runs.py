@@ -1,5 +1,6 @@
 """Streams and the study run: restart at any point and replay give the same final tables."""
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from catchment.operators.responses import request_outcomes
 from catchment.plans import response_jobs as R
 from catchment.plans import study_jobs as SJ
-from catchment.plans.run import run_study, shop_snapshot_name
+from catchment.plans.run import INPUTS, run_study, shop_snapshot_name
 from catchment.sources.listings import scrape_listings
-from catchment.sources.storage import new_stage_path, save_snapshot
+from catchment.sources.storage import input_state, new_stage_path, save_snapshot
 from catchment.streaming import jobs as ST
 
 
@@ -94,11 +95,24 @@ def test_study_run_resumes_from_complete_snapshots_only(spark, folder):
     expected = canonical(SJ.study_correlations_job(spark, folder))
     run_dir = new_stage_path(spark, "test-resume")
     # As if a run stopped after saving the college snapshot, midway through writing the shop snapshot.
-    college_path = save_snapshot(SJ.college_snapshot(spark, folder), run_dir, "college_snapshot")
+    name = f"college_snapshot-{input_state(spark, (f'{folder}/{t}.parquet' for t in INPUTS))}"
+    college_path = save_snapshot(SJ.college_snapshot(spark, folder), run_dir, name)
     partial = os.path.join(run_dir.replace("file:", ""), shop_snapshot_name(college_path), "v9999999999999-partial")
     os.makedirs(partial)
     with open(os.path.join(partial, "part-00000.parquet"), "w") as f:
         f.write("not a finished file")
     assert canonical(run_study(spark, folder, mode="remote", run_dir=run_dir)) == expected
-    college_versions = os.listdir(os.path.join(run_dir.replace("file:", ""), "college_snapshot"))
+    college_versions = os.listdir(os.path.join(run_dir.replace("file:", ""), name))
     assert len(college_versions) == 1
+
+
+def test_study_run_follows_changed_input(spark, folder, tmp_path_factory):
+    changed, run_dir = str(tmp_path_factory.mktemp("changed")), new_stage_path(spark, "test-changed")
+    for table in INPUTS:
+        shutil.copyfile(f"{folder}/{table}.parquet", f"{changed}/{table}.parquet")
+    first = canonical(run_study(spark, changed, mode="remote", run_dir=run_dir))
+    rows = spark.read.parquet(f"{folder}/wiki_rows.parquet").where("row_ord % 3 = 0").toPandas()
+    put(rows, f"{changed}/wiki_rows.parquet")
+    spark.catalog.refreshByPath(changed)
+    second = canonical(run_study(spark, changed, mode="remote", run_dir=run_dir))
+    assert second == canonical(SJ.study_correlations_job(spark, changed)) != first
