@@ -9,6 +9,8 @@ back is split by AQE's skew handling.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +61,7 @@ def head_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
 def distinct_entities(df: DataFrame, keys: Sequence[str], id_col: str, count_col: str = "n_listings",
                       min_id_col: str = "min_business_id") -> DataFrame:
     """Count rows per distinct complete key; keys with a null part are dropped."""
-    return (df.na.drop(subset=list(keys))
+    complete = reduce(and_, (F.col(k).isNotNull() for k in keys))
+    return (df.where(complete)
             .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias(count_col), F.min(id_col).alias(min_id_col)))

@@ -5,6 +5,9 @@ Each job takes a session and the folder holding the raw tables and returns a Dat
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,7 +101,8 @@ def range_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses without a missing value in any column."""
-    return read_table(spark, data_dir, "businesses").na.drop(how="any")
+    businesses = read_table(spark, data_dir, "businesses")
+    return businesses.where(reduce(and_, (F.col(c).isNotNull() for c in businesses.columns)))
 
 
 def listing_csv_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:

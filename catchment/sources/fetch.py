@@ -13,6 +13,7 @@ headers to the transport and never stored in a column.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -40,11 +41,12 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 # A transport takes (url, params, headers) and returns (status, body text).
-Transport = Callable[[str, Mapping[str, str], Mapping[str, str]], tuple[int, str]]
+Transport = Callable[[str, Mapping[str, str], Mapping[str, str]], tuple[int | None, str]]
 
 
 def urllib_transport(timeout_s: float = 30.0) -> Transport:
-    """GET with the standard library; HTTP errors are returned as their status and body."""
+    """GET with the standard library; HTTP errors are returned as their status and body, and a
+    failed connection as a null status with the error's text."""
     def get(url: str, params: Mapping[str, str], headers: Mapping[str, str]) -> tuple[int, str]:
         full = f"{url}?{urllib.parse.urlencode(params)}" if params else url
         request = urllib.request.Request(full, headers=dict(headers), method="GET")
@@ -53,14 +55,16 @@ def urllib_transport(timeout_s: float = 30.0) -> Transport:
                 return response.status, response.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as err:
+            return None, f"{type(err).__name__}: {err}"
     return get
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """Retry rule: statuses to retry, how many retries after the first attempt, and the pause between."""
+    """Retry rule: statuses to retry (None stands for a failed connection), how many retries after the first attempt, and the pause between."""
 
-    retry_statuses: frozenset[int] = frozenset({500})
+    retry_statuses: frozenset[int | None] = frozenset({500, None})
     max_retries: int = 10
     wait_s: float = 3.0
 
@@ -82,7 +86,7 @@ def _fetch_batches(url: str, transport_factory: Callable[[], Transport], headers
                         break
                     sleep(policy.wait_s)
                 out.append({"request_key": key, "status": status, "attempts": attempts, "body": body})
-            yield pd.DataFrame.from_records(out, columns=RESPONSE_SCHEMA.names)
+            yield pd.DataFrame.from_records(out, columns=RESPONSE_SCHEMA.names).astype({"status": "Int32"})
     return run
 
 

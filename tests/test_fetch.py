@@ -44,3 +44,14 @@ def test_retries_and_attempts(spark):
     assert body["auth"] is True and "made-up-token" not in got.where("request_key = 'fine'").first().body
     joined = attach_responses(rows, "name", got)
     assert joined.count() == 6 and joined.where("status IS NULL").count() == 1
+
+
+def test_failed_connections_are_retried_and_reported(spark):
+    class Unreachable:
+        def __call__(self, url, params, headers):
+            return None, "TimeoutError: made up for the test"
+
+    rows = spark.createDataFrame([("a",), ("b",)], "name string")
+    got = fetch_responses(rows, "name", {"input": "name"}, "https://service.invalid/", transport_factory=Unreachable,
+                          policy=FetchPolicy(max_retries=2), sleep=expect_three_seconds).collect()
+    assert [(r.status, r.attempts, r.body[:12]) for r in got] == [(None, 3, "TimeoutError")] * 2
