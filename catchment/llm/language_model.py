@@ -34,6 +34,7 @@ BUCKETS = 1 << 11
 TURNS = 4
 TRAIN_ONE_IN = 8  # of the words of every training text, how many give a gradient
 BLOCK_ENTRIES = 1_000_000
+ROW_BITS = 12  # sums travel together for so many neighbouring rows
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
@@ -89,19 +90,29 @@ def _entries(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.Reco
 
 
 def _add_up(block: pa.Table) -> pa.Table:
-    """What a block's words add to each text; in rows without a text, each class's training tokens and types."""
+    """What a block's words add to each text, by range of rows; in part -1, each class's training tokens and types."""
     column = lambda name, kind: np.frombuffer(b"".join(block.column(name).to_pylist()), kind)
     n, train, kind = column("counts", np.uint32), column("train", bool), column("classes", np.uint8)
     _, example, word = np.unique(column("words", np.uint64), return_index=True, return_inverse=True)
     times = np.bincount(word, n * train, len(example))
     rows, text = np.unique(column("rows", np.int64), return_inverse=True)
+    totals = np.bincount(text, n * np.log10(times + 0.5)[word], len(rows))
+    known = np.bincount(text, n * (times > 0)[word], len(rows)).astype(np.int64)
+    part, starts = np.unique(rows >> ROW_BITS, return_index=True)
+    cut = lambda x, more: pa.array([p.tobytes() for p in np.split(x, starts[1:])] + [more.tobytes()], pa.binary())
     types = np.bincount(kind[example], times > 0, CLASSES)
-    return pa.table({
-        "row": pa.concat_arrays([pa.array(rows), pa.nulls(CLASSES, pa.int64())]),
-        "kind": pa.concat_arrays([pa.nulls(len(rows), pa.int32()), pa.array(np.arange(CLASSES, dtype=np.int32))]),
-        "total": np.concatenate([np.bincount(text, n * np.log10(times + 0.5)[word], len(rows)),
-                                 np.bincount(kind, n * train, CLASSES)]),
-        "known": np.concatenate([np.bincount(text, n * (times > 0)[word], len(rows)), types]).astype(np.int64)})
+    return pa.table({"part": np.append(part, -1), "rows": cut(rows, np.arange(CLASSES)),
+                     "totals": cut(totals, np.bincount(kind, n * train, CLASSES).astype(np.float64)),
+                     "known": cut(known, types.astype(np.int64))})
+
+
+def _by_row(part: pa.Table) -> pa.Table:
+    """The sums of all blocks for each text of a range of rows (for the part -1: for each class)."""
+    column = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
+    rows, at = np.unique(column("rows", np.int64), return_inverse=True)
+    return pa.table({"part": np.full(len(rows), part["part"][0].as_py()), "row": rows,
+                     "total": np.bincount(at, column("totals", np.float64), len(rows)),
+                     "known": np.bincount(at, column("known", np.int64), len(rows)).astype(np.int64)})
 
 
 def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
@@ -175,10 +186,11 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     blocks = 1 + int((size["chars"] or 0) / 8 / BLOCK_ENTRIES)
     entries = "block int, words binary, counts binary, rows binary, classes binary, train binary"
     parts = (rows.select("row", "text", "train").mapInArrow(lambda batches: _entries(batches, blocks), entries)
-             .groupBy("block").applyInArrow(_add_up, "row bigint, kind int, total double, known bigint").checkpoint())
+             .groupBy("block").applyInArrow(_add_up, "part bigint, rows binary, totals binary, known binary")
+             .groupBy("part").applyInArrow(_by_row, "part bigint, row bigint, total double, known bigint").checkpoint())
     mass, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in parts.where("kind is not null").groupBy("kind").agg(F.sum("total"), F.sum("known")).collect():
-        mass[r[0]], types[r[0]] = r[1], r[2]
+    for r in parts.where("part = -1").collect():
+        mass[r["row"]], types[r["row"]] = r["total"], r["known"]
     mass[END], types[END] = size["texts"], size["texts"] > 0
     n_train = int(mass.sum())
     log_size = float(np.log10(n_train + 0.5 * (types.sum() + 1)))
@@ -201,7 +213,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     schema = (T.StructType().add("row", "long").add("id", docs.schema[id_col].dataType).add("n_tokens", "long")
               .add("gain", "double"))
     scored = rows.select("row", "id", "text").mapInArrow(gain, schema)
-    by_row = parts.where("row is not null").groupBy("row").agg(F.sum("total").alias("total"), F.sum("known").alias("known"))
+    by_row = parts.where("part >= 0").select("row", "total", "known")
     base = (F.coalesce("total", F.lit(0.0)) + float(np.log10(size["texts"] + 0.5)) - F.col("n_tokens") * log_size)
     return (scored.join(by_row, "row", "left")
             .select(F.col("id").alias(id_col), "n_tokens",
