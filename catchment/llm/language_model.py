@@ -97,22 +97,23 @@ def _add_up(block: pa.Table) -> pa.Table:
     times = np.bincount(word, n * train, len(example))
     rows, text = np.unique(column("rows", np.int64), return_inverse=True)
     totals = np.bincount(text, n * np.log10(times + 0.5)[word], len(rows))
-    known = np.bincount(text, n * (times > 0)[word], len(rows)).astype(np.int64)
+    known = np.bincount(text, n * (times > 0)[word], len(rows)).astype(np.uint32)
     part, starts = np.unique(rows >> ROW_BITS, return_index=True)
-    cut = lambda x, more: pa.array([p.tobytes() for p in np.split(x, starts[1:])] + [more.tobytes()], pa.binary())
+    cut = lambda x, more: pa.array([p.tobytes() for p in np.split(x, starts[1:])] + [more.astype(x.dtype).tobytes()], pa.binary())
     types = np.bincount(kind[example], times > 0, CLASSES)
-    return pa.table({"part": np.append(part, -1), "rows": cut(rows, np.arange(CLASSES)),
-                     "totals": cut(totals, np.bincount(kind, n * train, CLASSES).astype(np.float64)),
-                     "known": cut(known, types.astype(np.int64))})
+    return pa.table({"part": np.append(part, -1), "rows": cut((rows & ((1 << ROW_BITS) - 1)).astype(np.uint16), np.arange(CLASSES)),
+                     "totals": cut(totals, np.bincount(kind, n * train, CLASSES)),
+                     "known": cut(known, types)})
 
 
 def _by_row(part: pa.Table) -> pa.Table:
     """The sums of all blocks for each text of a range of rows (for the part -1: for each class)."""
     column = lambda name, kind: np.frombuffer(b"".join(part.column(name).to_pylist()), kind)
-    rows, at = np.unique(column("rows", np.int64), return_inverse=True)
-    return pa.table({"part": np.full(len(rows), part["part"][0].as_py()), "row": rows,
+    rows, at = np.unique(column("rows", np.uint16), return_inverse=True)
+    own = part["part"][0].as_py()
+    return pa.table({"part": np.full(len(rows), own), "row": rows + np.int64(max(own, 0) << ROW_BITS),
                      "total": np.bincount(at, column("totals", np.float64), len(rows)),
-                     "known": np.bincount(at, column("known", np.int64), len(rows)).astype(np.int64)})
+                     "known": np.bincount(at, column("known", np.uint32), len(rows)).astype(np.int64)})
 
 
 def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
