@@ -44,7 +44,7 @@ def chart_series(points: DataFrame, series: Mapping[str, tuple[str, Mapping[str,
     ``series`` maps a series name to (analysis, limits), where limits maps 'x' or 'y' to an inclusive
     (low, high) range with None for an open end. Limits only set the flag; every point is kept.
     """
-    frames = []
+    choices = []
     for name, (analysis, limits) in series.items():
         flag: Column = F.lit(True)
         for axis, (low, high) in limits.items():
@@ -53,10 +53,8 @@ def chart_series(points: DataFrame, series: Mapping[str, tuple[str, Mapping[str,
                 flag = flag & (v >= F.lit(low))
             if high is not None:
                 flag = flag & (v <= F.lit(high))
-        frames.append(points.where(F.col(analysis_col) == analysis)
-                      .select(F.lit(name).alias("series"), F.col(x).alias("x"), F.col(y).alias("y"),
-                              F.coalesce(flag, F.lit(False)).alias("in_view")))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+        choice = F.struct(F.lit(name).alias("series"), F.coalesce(flag, F.lit(False)).alias("in_view"))
+        choices.append(F.when(F.col(analysis_col) == analysis, choice))
+    # One pass: each point is repeated for the series that show its analysis.
+    return (points.select(F.explode(F.array_compact(F.array(*choices))).alias("_s"), F.col(x).alias("x"), F.col(y).alias("y"))
+            .select("_s.series", "x", "y", "_s.in_view"))

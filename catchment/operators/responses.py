@@ -20,14 +20,12 @@ def _latest_order() -> Column:
     return F.struct(F.col("requested_at"), F.col("attempt"), F.col("response_id"))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per response_id; delivered copies are identical, so any copy is the row."""
-    return responses.dropDuplicates(["response_id"])
-
-
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Successful (status 200) responses of one endpoint, one row per response_id."""
-    return distinct_responses(responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200)))
+    """Successful (status 200) responses of one endpoint, delivered copies included.
+
+    Copies are identical, so they are best dropped after decoding, when a row no longer carries its body.
+    """
+    return responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:

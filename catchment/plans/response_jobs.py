@@ -3,6 +3,8 @@ the per-place table of nearby businesses kept current by upserts."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,8 @@ from catchment.plans import study as S
 from catchment.plans import study_sql as Q
 from catchment.plans.study_jobs import DEFAULT_DATABASE, snapshot_root, store_star_schema
 from catchment.session import ensure_checkpoint_dir
-from catchment.sources.storage import (create_partitioned_table, drop_table, overwrite_partitions, read_table,
-                                       save_snapshot, table_or_none)
+from catchment.sources.storage import (create_partitioned_table, overwrite_partitions, read_table, save_snapshot,
+                                       table_or_none)
 
 SEARCH_TABLE = "nearby_businesses"
 # Buckets of place ids in the nearby-business table; a merge rewrites only the buckets it touches.
@@ -32,17 +34,18 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_top_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top prediction of each successful name-lookup response."""
-    return R.decode_predictions(R.ok_responses(responses(spark, data_dir), "autocomplete"))
+    return R.decode_predictions(R.ok_responses(responses(spark, data_dir), "autocomplete")).dropDuplicates(["response_id"])
 
 
 def json_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of each successful geocoding response."""
-    return R.decode_coordinates(R.ok_responses(responses(spark, data_dir), "geocode"))
+    return R.decode_coordinates(R.ok_responses(responses(spark, data_dir), "geocode")).dropDuplicates(["response_id"])
 
 
 def json_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business listed in each successful radius-search response."""
-    return R.decode_businesses(R.ok_responses(responses(spark, data_dir), "search"))
+    listed = R.decode_businesses(R.ok_responses(responses(spark, data_dir), "search"))
+    return listed.dropDuplicates(["response_id", "position"])
 
 
 def latest_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +188,9 @@ def _place_bucket():
 
 
 def search_results_upsert_job(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Rebuild the nearby-business table by upserting all stored responses into an empty table."""
-    drop_table(spark, database, SEARCH_TABLE)
-    stored = merge_search_answers(spark, responses(spark, data_dir), database)
-    return nearby_business_view(stored)
+    """Upsert all stored responses into the nearby-business table of this folder, which later calls keep current."""
+    table = f"{SEARCH_TABLE}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:8]}"
+    return nearby_business_view(merge_search_answers(spark, responses(spark, data_dir), database, table))
 
 
 # Reference SQL (DuckDB, over the raw tables registered as views) stating what each job returns.

@@ -151,9 +151,9 @@ def table_or_none(spark: SparkSession, database: str, table: str) -> DataFrame |
 
 
 def create_partitioned_table(df: DataFrame, database: str, table: str, partition_col: str) -> DataFrame:
-    """Create a Parquet table partitioned by one column from the rows."""
+    """Create a Parquet table partitioned by one column from the rows, gathered so that a partition has few files."""
     ensure_database(df.sparkSession, database)
-    df.write.mode("errorifexists").format("parquet").partitionBy(partition_col) \
+    df.hint("rebalance", partition_col).write.mode("errorifexists").format("parquet").partitionBy(partition_col) \
         .saveAsTable(f"`{database}`.`{table}`")
     return df.sparkSession.table(f"`{database}`.`{table}`")
 
@@ -175,12 +175,6 @@ def overwrite_partitions(df: DataFrame, database: str, table: str) -> DataFrame:
     return spark.table(f"`{database}`.`{table}`")
 
 
-def drop_table(spark: SparkSession, database: str, table: str) -> None:
-    """Drop a table this library manages, if present."""
-    ensure_database(spark, database)
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
-
-
 def complete_snapshots(spark: SparkSession, root: str) -> dict[str, str]:
     """Every snapshot name below ``root`` that has a completely written version, with its newest one."""
     pattern, fs = _fs(spark, f"{root.rstrip('/')}/*/*/_SUCCESS")

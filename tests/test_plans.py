@@ -3,8 +3,11 @@ import os
 
 import pytest
 
+from catchment.operators.layers import chart_series
 from catchment.plans import cleaning_jobs as C
+from catchment.plans import response_jobs as R
 from catchment.plans import study_jobs as SJ
+from catchment.sources.listings import scrape_listings
 
 
 def plan_of(df):
@@ -35,3 +38,33 @@ def test_top_k_limits_before_the_shuffle(spark, folder):
 def test_per_key_work_combines_map_side(spark, folder):
     assert "partial_max_by" in plan_of(C.dedup_keep_last_job(spark, folder))
     assert "partial_min" in plan_of(C.duplicates_after_first_job(spark, folder))
+
+
+def shuffled_columns(df):
+    """The columns that any exchange of the plan carries."""
+    found, todo = set(), [df._jdf.queryExecution().sparkPlan(), df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        if "Exchange" in node.nodeName():
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_pages_and_bodies_are_not_shuffled(spark, folder):
+    listings = shuffled_columns(scrape_listings(spark.read.parquet(f"{folder}/listing_pages.parquet")))
+    assert "page_id" in listings and not [c for c in listings if "html" in c or c == "_p"]
+    for job in (R.json_top_prediction_job, R.json_coordinates_job, R.json_businesses_job):
+        decoded = shuffled_columns(job(spark, folder))
+        assert "response_id" in decoded and "body" not in decoded
+
+
+def test_chart_series_reads_its_points_once(spark):
+    points = spark.range(3).selectExpr("'a' AS analysis", "double(id) AS x", "double(id) AS y")
+    got = chart_series(points, {"all": ("a", {}), "low": ("a", {"x": (None, 1)}), "none": ("b", {})})
+    assert plan_of(got).count("Range (") == 1
+    assert sorted(map(tuple, got.collect())) == [
+        ("all", 0.0, 0.0, True), ("all", 1.0, 1.0, True), ("all", 2.0, 2.0, True),
+        ("low", 0.0, 0.0, True), ("low", 1.0, 1.0, True), ("low", 2.0, 2.0, False)]
