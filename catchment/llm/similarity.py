@@ -10,8 +10,9 @@ with its own transpose. That product is formed in blocks of shingles, and only w
   shingles must meet, and several of them. Pairs whose counted overlap stays below that bound are discarded; the
   rest are settled on the whole sets.
 - Classes that links have already joined need no further comparison. A first product compares each class
-  only with its neighbours in size, which joins large groups of near copies; the second forms every pair
-  between different groups. So a group costs about its size instead of its square, and no link between
+  only with its neighbours in size, which joins large groups of near copies; a second one compares the most
+  typical class of each group, which joins nearly all that belong together; the third forms every remaining
+  pair between different groups. So a group costs about its size instead of its square, and no link between
   groups is lost.
 
 The order of the shingles comes from a table of counters over all documents. Its size is fixed, counters may be
@@ -231,12 +232,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .select("a", "b", "left", "right")
                 .mapInArrow(lambda batches: _keep_links(batches, percent), "a bigint, b bigint"))
 
+    def grouped(entries: DataFrame, near: DataFrame) -> DataFrame:
+        return (entries.join(near, entries.fingerprint == near.node, "left")
+                .withColumn("grp", F.coalesce("component", "fingerprint")).drop("node", "component"))
+
+    def join_groups(near: DataFrame, pairs: DataFrame) -> DataFrame:
+        return connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(pairs)))
+
     near = connected_components(links(_neighbours(shared, percent)))
-    grouped = (shared.join(near, shared.fingerprint == near.node, "left")
-               .select("shingle", "fingerprint", "n", "place", F.coalesce("component", "fingerprint").alias("grp")))
-    between = links(_between_groups(grouped, percent))
-    groups = near.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    near = connected_components(groups.union(between))
+    marked = _mark_typical(grouped(shared, near)).checkpoint()
+    near = join_groups(near, _between_groups(marked.where("typical").withColumn("typical", F.lit(False)), percent))
+    near = join_groups(near, _between_groups(grouped(marked.drop("grp"), near), percent))
     member_of = members.join(near, members.fingerprint == near.node, "left").withColumn(
         "grp", F.when(F.col("n_shingles") > 0, F.coalesce("component", "fingerprint")))
     smallest = member_of.where("grp is not null").groupBy("grp").agg(F.min("id").alias("smallest"))
@@ -259,9 +265,19 @@ def _neighbours(shared: DataFrame, percent: int) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _mark_typical(grouped: DataFrame) -> DataFrame:
+    """Mark one class of each group as ``typical``: the one whose first shingles most of the group has."""
+    often = grouped.groupBy("grp", "shingle").agg(F.count("*").alias("often"))
+    typical = (grouped.join(often, ["grp", "shingle"])
+               .groupBy("grp", "fingerprint").agg((F.sum("often") / F.first("n")).alias("score"))
+               .groupBy("grp").agg(F.max_by("fingerprint", F.struct("score", "fingerprint")).alias("best")))
+    return grouped.join(typical, "grp").withColumn("typical", F.col("fingerprint") == F.col("best")).drop("best")
+
+
 def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """Every pair of classes in different groups whose counted overlap leaves the threshold within reach.
 
+    Two ``typical`` classes have been compared before and are left out.
     Of each shingle, the classes outside its largest group meet all that have it, so a shingle that only
     one group has costs nothing.
     """
@@ -275,7 +291,7 @@ def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     beyond = _needed(n, m, percent) - _more(n, m)
     early = (F.col("l.place") < n - beyond) & (F.col("r.place") < m - beyond)
     return (left.join(right, "shingle")
-            .where((F.col("l.grp") != F.col("r.grp")) & once & _sizes_fit(n, m, percent) & early)
+            .where((F.col("l.grp") != F.col("r.grp")) & ~(F.col("l.typical") & F.col("r.typical")) & once & _sizes_fit(n, m, percent) & early)
             .groupBy(F.least("l.fingerprint", "r.fingerprint").alias("a"),
                      F.greatest("l.fingerprint", "r.fingerprint").alias("b"))
             .agg(F.count("*").alias("common"), F.min(_more(n, m)).alias("more"))
