@@ -221,12 +221,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = (texts.mapInArrow(lambda batches: _first_shingles(batches, counts.value, blocks, percent), _BLOCK)
               .groupBy("block").applyInArrow(_shared_entries, "shingle bigint, fingerprint bigint, n bigint, place bigint")
               .checkpoint())
-    sets = (texts.mapInArrow(_pack_sets, "fingerprint bigint, shingles binary")
+    # The sets are large: they are dealt out by fingerprint once, and every later join brings its pairs to them.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sets = (texts.mapInArrow(_pack_sets, "fingerprint bigint, shingles binary").repartition(partitions, "fingerprint")
             .join(shared.select("fingerprint").distinct().hint("shuffle_hash"), "fingerprint", "left_semi")
             .dropDuplicates(["fingerprint"]).checkpoint())
 
     def links(pairs: DataFrame) -> DataFrame:
-        return (pairs.select("a", "b")
+        return (pairs.select("a", "b").hint("shuffle_hash")
                 .join(sets.select(F.col("fingerprint").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(sets.select(F.col("fingerprint").alias("b"), F.col("shingles").alias("right")), "b")
                 .select("a", "b", "left", "right")
