@@ -451,9 +451,12 @@ def shared_shops(facts: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def catchment_density(colleges: DataFrame, businesses: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
-    """Per college: searched shops within the radius without the cap, and shops per square kilometre."""
+    """Per college: searched shops within the radius without the cap, and shops per square kilometre.
+
+    Business ids and place ids must be unique in their tables; each pair then counts once, before any shuffle.
+    """
     counts = nearby_pairs(colleges, businesses, radius_m).groupBy("place_id") \
-        .agg(F.count_distinct("business_id").alias("shops"))
+        .agg(F.count("business_id").alias("shops"))
     out = colleges.select("college_id", "place_id").join(counts, on="place_id", how="left")
     shops = F.coalesce(F.col("shops"), F.lit(0)).cast("bigint")
     return out.select(F.col("college_id").cast("bigint"), "place_id", shops.alias("shops"),
