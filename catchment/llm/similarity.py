@@ -182,9 +182,13 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil((n + m) * percent / (100 + percent))
 
 
-def _more(n: Column, m: Column) -> Column:
-    """How many of the first shingles two documents must share; they then look so many places further."""
-    return F.floor(F.least(n, m) / 20) + 1
+def _more(n: Column, m: Column, percent: int) -> Column:
+    """How many of the first shingles two documents must share; they then look so many places further.
+
+    The larger one's first shingles end at the place that its own size sets, so sizes far apart must share fewer.
+    """
+    stored = _needed(n, m, percent) - F.ceil(F.greatest(n, m) * percent / 100) + 1
+    return F.least(F.floor(F.least(n, m) / 20) + 1, stored)
 
 
 def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
@@ -290,11 +294,11 @@ def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     left, right = rows.where("grp != most").alias("l"), rows.alias("r")
     once = (F.col("r.grp") == F.col("r.most")) | (F.col("l.fingerprint") < F.col("r.fingerprint"))
     n, m = F.col("l.n"), F.col("r.n")
-    beyond = _needed(n, m, percent) - _more(n, m)
+    beyond = _needed(n, m, percent) - _more(n, m, percent)
     early = (F.col("l.place") < n - beyond) & (F.col("r.place") < m - beyond)
     return (left.join(right, "shingle")
             .where((F.col("l.grp") != F.col("r.grp")) & ~(F.col("l.typical") & F.col("r.typical")) & once & _sizes_fit(n, m, percent) & early)
             .groupBy(F.least("l.fingerprint", "r.fingerprint").alias("a"),
                      F.greatest("l.fingerprint", "r.fingerprint").alias("b"))
-            .agg(F.count("*").alias("common"), F.min(_more(n, m)).alias("more"))
+            .agg(F.count("*").alias("common"), F.min(_more(n, m, percent)).alias("more"))
             .where("common >= more").select("a", "b"))

@@ -87,6 +87,17 @@ def test_groups_equal_brute_force(docs):
     assert Counter(tuple(r) for r in similar_documents(docs).collect()) == want
 
 
+def test_a_text_links_to_its_first_three_quarters(spark):
+    """Two excerpts make the shorter text's shingles more frequent than those that only the longer one has."""
+    texts = []
+    for family in range(8):
+        w = [f"f{family}w{i}" for i in range(104)]
+        texts += [w, w[:79], w[:42], w[38:79]]
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    got = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {i: i - 1 if i % 4 == 1 else i for i in range(len(texts))}
+
+
 def test_encoding_is_exact_and_round_trips(docs):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(TOKENIZER)
