@@ -31,8 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CLASSES = 32  # the last one is the end of a text
 END = CLASSES - 1
 BUCKETS = 1 << 11
-TURNS = 4
-TRAIN_ONE_IN = 8  # of the words of every training text, how many give a gradient
+TURNS = 4  # each takes its share of the training texts, together they take all
 BLOCK_ENTRIES = 1_000_000
 ROW_BITS = 12  # sums travel together for so many neighbouring rows
 
@@ -116,16 +115,12 @@ def _by_row(part: pa.Table) -> pa.Table:
                      "known": np.bincount(at, column("known", np.uint32), len(rows)).astype(np.int64)})
 
 
-def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, turn: int, rate: float) -> Iterator[pa.RecordBatch]:
+def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, rate: float) -> Iterator[pa.RecordBatch]:
     """One task's gradient steps, as the change of the weights."""
     own, seen, steps = weights.copy(), np.full(weights.shape, 1e-3, np.float32), 0
     for batch in batches:
         for block in words(batch.column(0)):
             kind, features, _ = _tokens(block)
-            chosen = np.flatnonzero(np.arange(len(kind)) % TRAIN_ONE_IN == turn)
-            kind, features = kind[chosen], features[:, chosen]
-            if not len(kind):
-                continue
             slope = np.exp(_log_softmax(own, features))
             slope[np.arange(len(kind)), kind] -= 1
             for feature in features:
@@ -151,8 +146,9 @@ def _sum_changes(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> I
 
 
 def fit_context_weights(texts: DataFrame, share: np.ndarray, text_col: str = "text", rate: float = 0.1) -> np.ndarray:
-    """The softmax weights, by hashed feature and class, trained on every text.
+    """The softmax weights, by hashed feature and class, trained on every token of every text.
 
+    ``texts`` has a number ``row`` for each text, which deals the texts out to the turns.
     They start from ``share``, the log10 share of each class, so without training texts the context says nothing.
     """
     shape = 2 * BUCKETS + CLASSES * CLASSES, CLASSES
@@ -161,8 +157,8 @@ def fit_context_weights(texts: DataFrame, share: np.ndarray, text_col: str = "te
     for turn in range(TURNS):
         sent = texts.sparkSession.sparkContext.broadcast(weights)
         # The changes are summed in a few tasks before they reach the driver.
-        sums = (texts.select(text_col)
-                .mapInArrow(lambda batches: _train(batches, sent.value, turn, rate), "tasks bigint, change binary")
+        sums = (texts.where(F.pmod(F.hash("row"), F.lit(TURNS)) == turn).select(text_col)
+                .mapInArrow(lambda batches: _train(batches, sent.value, rate), "tasks bigint, change binary")
                 .repartition(8).mapInArrow(lambda batches: _sum_changes(batches, shape), "tasks bigint, change binary")
                 .collect())
         if sums:

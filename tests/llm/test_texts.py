@@ -134,6 +134,16 @@ def test_base_scores_equal_a_plain_count_and_context_helps(docs):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_context_is_learned_at_every_place_of_a_text(spark):
+    """The fifth word settles the sixth, so texts that keep to this are more likely than those that do not."""
+    text = "we all said that {} {} today".format
+    seen = [text("left", "up"), text("right", "down")] * 200
+    new = [text("left", "up"), text("right", "down"), text("left", "down"), text("right", "up")]
+    docs = spark.createDataFrame(list(enumerate(seen + new)), "doc_id int, text string")
+    scores = {r.doc_id - len(seen): r.score for r in score_documents(docs, F.col("doc_id") < len(seen)).collect()}
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1
+
+
 def test_bucket_boundaries_are_optimal():
     rng = np.random.default_rng(1)
     lengths = np.sort(rng.choice(np.arange(1, 200), 9, replace=False))
