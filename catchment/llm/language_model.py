@@ -2,8 +2,8 @@
 
 The probability of a word is split into that of its class given the words before it, and that of the word within
 its class. Classes come from word endings, so unseen words have one too. The class is predicted by a softmax over
-hashed features of the context: the last word, the one before it, and both their classes. Within a class, words
-follow their smoothed frequencies.
+hashed features of the context: the last word, the one before it, and both their classes. The table of features
+grows with the vocabulary. Within a class, words follow their smoothed frequencies.
 
 Word counts cover all training texts. Each text's distinct words are sent once, in blocks of the vocabulary; a block
 counts its words and returns what they add to each text's score, so no task holds the whole vocabulary. The
@@ -14,6 +14,7 @@ averaged.
 from __future__ import annotations
 
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,7 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CLASSES = 32  # the last one is the end of a text
 END = CLASSES - 1
-BUCKETS = 1 << 11
+LEAST_BUCKETS = 1 << 11
+WORDS_A_BUCKET = 64  # at most, on average
+SLICES = 32  # of the weights, to average the tasks' changes
 TURNS = 4  # each takes its share of the training texts, together they take all
 BLOCK_ENTRIES = 1_000_000
 ROW_BITS = 12  # sums travel together for so many neighbouring rows
@@ -44,7 +47,12 @@ def _classes(block: Words) -> np.ndarray:
     return (mix(_LOWER[last] * np.uint64(256) + _LOWER[one_before]) % np.uint64(END)).astype(np.int64)
 
 
-def _tokens(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def table_buckets(types: int) -> int:
+    """How many buckets the words before a token are hashed into, for so many distinct words in training."""
+    return max(LEAST_BUCKETS, 1 << (types // WORDS_A_BUCKET).bit_length())
+
+
+def _tokens(block: Words, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The class of each token (words and, after each text, its end), its three features and its text."""
     n = np.diff(block.first)
     text_of = np.repeat(np.arange(len(n)), n + 1)
@@ -58,8 +66,8 @@ def _tokens(block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.concatenate([[True], is_end[:-1]])
     skipped = np.where(first, np.uint64(0), np.concatenate([[0], before[:-1]]).astype(np.uint64))
     kind_skipped = np.where(first, END, np.concatenate([[END], kind_before[:-1]]))
-    features = np.stack([before % np.uint64(BUCKETS), skipped % np.uint64(BUCKETS) + np.uint64(BUCKETS),
-                         (kind_before * CLASSES + kind_skipped + 2 * BUCKETS).astype(np.uint64)]).astype(np.int64)
+    features = np.stack([before % np.uint64(buckets), skipped % np.uint64(buckets) + np.uint64(buckets),
+                         (kind_before * CLASSES + kind_skipped + 2 * buckets).astype(np.uint64)]).astype(np.int64)
     return kind, features, text_of
 
 
@@ -115,12 +123,12 @@ def _by_row(part: pa.Table) -> pa.Table:
                      "known": np.bincount(at, column("known", np.uint32), len(rows)).astype(np.int64)})
 
 
-def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, rate: float) -> Iterator[pa.RecordBatch]:
+def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, buckets: int, rate: float) -> Iterator[pa.RecordBatch]:
     """One task's gradient steps, as the change of the weights."""
     own, seen, steps = weights.copy(), np.full(weights.shape, 1e-3, np.float32), 0
     for batch in batches:
         for block in words(batch.column(0)):
-            kind, features, _ = _tokens(block)
+            kind, features, _ = _tokens(block, buckets)
             slope = np.exp(_log_softmax(own, features))
             slope[np.arange(len(kind)), kind] -= 1
             for feature in features:
@@ -131,39 +139,45 @@ def _train(batches: Iterable[pa.RecordBatch], weights: np.ndarray, rate: float)
                 own[bucket] -= rate * g / np.sqrt(seen[bucket])
             steps += 1
     if steps:
-        yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([(own - weights).astype(np.float16).tobytes()],
-                                                                  pa.binary())], ["tasks", "change"])
+        changes = np.array_split((own - weights).astype(np.float16), SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()),
+                                          pa.array([x.tobytes() for x in changes], pa.binary())], ["slice", "change"])
 
 
-def _sum_changes(batches: Iterable[pa.RecordBatch], shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    total, tasks = np.zeros(shape, np.float32), 0
+def _average_changes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    tasks: Counter[int] = Counter()
     for batch in batches:
-        for change in batch.column(1):
-            total += np.frombuffer(change.as_py(), np.float16).reshape(shape)
-            tasks += 1
-    if tasks:
-        yield pa.RecordBatch.from_arrays([pa.array([tasks]), pa.array([total.tobytes()], pa.binary())], ["tasks", "change"])
-
-
-def fit_context_weights(texts: DataFrame, share: np.ndarray, text_col: str = "text", rate: float = 0.1) -> np.ndarray:
+        for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+            change = np.frombuffer(packed.as_py(), np.float16).astype(np.float32)
+            total[part] = total[part] + change if part in total else change
+            tasks[part] += 1
+    if total:
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()),
+                                          pa.array([(x / np.float32(tasks[part])).tobytes() for part, x in total.items()],
+                                                   pa.binary())], ["slice", "change"])
+
+
+def fit_context_weights(texts: DataFrame, share: np.ndarray, buckets: int, text_col: str = "text",
+                        rate: float = 0.1) -> np.ndarray:
     """The softmax weights, by hashed feature and class, trained on every token of every text.
 
     ``texts`` has a number ``row`` for each text, which deals the texts out to the turns.
     They start from ``share``, the log10 share of each class, so without training texts the context says nothing.
     """
-    shape = 2 * BUCKETS + CLASSES * CLASSES, CLASSES
-    weights = np.zeros(shape, np.float32)
-    weights[2 * BUCKETS:] = share * np.log(10)
+    context = texts.sparkSession.sparkContext
+    weights = np.zeros((2 * buckets + CLASSES * CLASSES, CLASSES), np.float32)
+    weights[2 * buckets:] = share * np.log(10)
     for turn in range(TURNS):
-        sent = texts.sparkSession.sparkContext.broadcast(weights)
-        # The changes are summed in a few tasks before they reach the driver.
-        sums = (texts.where(F.pmod(F.hash("row"), F.lit(TURNS)) == turn).select(text_col)
-                .mapInArrow(lambda batches: _train(batches, sent.value, rate), "tasks bigint, change binary")
-                .repartition(8).mapInArrow(lambda batches: _sum_changes(batches, shape), "tasks bigint, change binary")
-                .collect())
-        if sums:
-            weights = weights + sum(np.frombuffer(r["change"], np.float32).reshape(shape) for r in sums) / \
-                sum(r["tasks"] for r in sums)
+        sent = context.broadcast(weights)
+        # Every task returns a whole table, so there are only as many tasks as run at once.
+        changes = (texts.where(F.pmod(F.hash("row"), F.lit(TURNS)) == turn).select(text_col)
+                   .coalesce(context.defaultParallelism)
+                   .mapInArrow(lambda batches: _train(batches, sent.value, buckets, rate), "slice int, change binary")
+                   .repartition(SLICES, "slice").mapInArrow(_average_changes, "slice int, change binary").collect())
+        if changes:
+            weights = weights + np.concatenate([np.frombuffer(r["change"], np.float32)
+                                                for r in sorted(changes)]).reshape(weights.shape)
     return weights
 
 
@@ -193,14 +207,15 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     log_size = float(np.log10(n_train + 0.5 * (types.sum() + 1)))
     # A class's share of the smoothed frequencies; each class also holds an unseen word.
     share = np.log10(mass + 0.5 * types + 0.5) - log_size
-    weights = fit_context_weights(rows.where("train"), share)
+    buckets = table_buckets(int(types.sum()))
+    weights = fit_context_weights(rows.where("train"), share, buckets)
     model = spark.sparkContext.broadcast((weights, share))
 
     def gain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, n_tokens = [np.zeros(0)], [np.zeros(0, np.int64)]
             for block in words(batch.column(2)):
-                kind, features, text_of = _tokens(block)
+                kind, features, text_of = _tokens(block, buckets)
                 logs = _log_softmax(model.value[0], features)[np.arange(len(kind)), kind] / np.log(10)
                 out.append(np.bincount(text_of, logs - model.value[1][kind], len(block.first) - 1))
                 n_tokens.append(np.diff(block.first) + 1)

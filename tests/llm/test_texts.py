@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catchment.llm.components import connected_components
 from catchment.llm.encoding import encode_documents
-from catchment.llm.language_model import score_documents
+from catchment.llm.language_model import score_documents, table_buckets
 from catchment.llm.packing import best_buckets, pack_documents
 from catchment.llm.quality import fit_quality, quality_score
 from catchment.llm.similarity import similar_documents
@@ -144,6 +144,10 @@ def test_context_is_learned_at_every_place_of_a_text(spark):
     assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1
 
 
+def test_the_context_table_grows_with_the_vocabulary():
+    assert all(types / table_buckets(types) <= 64 for types in (0, 400, 404_216, 5_000_000, 10**8))
+
+
 def test_bucket_boundaries_are_optimal():
     rng = np.random.default_rng(1)
     lengths = np.sort(rng.choice(np.arange(1, 200), 9, replace=False))
