@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from catchment.llm.encoding import encode_documents
 from catchment.llm.labelled import held_out
 from catchment.llm.language_model import score_documents
+from catchment.llm.lines import drop_repeated_lines
 from catchment.llm.packing import pack_documents
 from catchment.llm.page_text import fit_labeller, main_text
 from catchment.llm.quality import fit_quality, quality_score
@@ -65,6 +66,12 @@ def encoded_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def documents_without_repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines, how many of them many documents share, and a digest of what is left without those."""
+    cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def language_model_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
