@@ -60,3 +60,18 @@ def encode_first_appearance(df: DataFrame, value_cols: Sequence[str], order_col:
     firsts = df.groupBy(*value_cols).agg(F.min(order_col).alias("_first"))
     numbered = number_rows(firsts, [F.col("_first").asc_nulls_last()], id_col, partitions)
     return Numbered(numbered.frame.drop("_first"), numbered.count)
+
+
+def extend_keys(known: DataFrame, values: DataFrame, value_cols: Sequence[str], order: Sequence[Column],
+                id_col: str) -> DataFrame:
+    """Ids for all values: those in ``known`` keep theirs, and the others get the next ones in the given order.
+
+    ``known`` holds ``id_col`` and ``value_cols``; null is a value like any other. Known values stay even where
+    ``values`` lacks them.
+    """
+    old = known.select(*[F.col(c).alias(f"_known_{c}") for c in value_cols])
+    same = [values[c].eqNullSafe(old[f"_known_{c}"]) for c in value_cols]
+    top = known.agg(F.max(id_col)).first()[0] or 0
+    further = number_rows(values.join(old, same, "left_anti"), order, "_n").frame
+    return (known.select(F.col(id_col).cast("bigint"), *value_cols)
+            .unionByName(further.select((F.col("_n") + top).alias(id_col), *value_cols)))

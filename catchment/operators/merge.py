@@ -70,3 +70,27 @@ def survivorship_merge(rows: DataFrame, key: str, rank_col: str, order_col: str,
 
     aggs = [pick(c, F.min) for c in first_cols] + [pick(c, F.max) for c in last_cols]
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+
+
+def ranked_survivors(rows: DataFrame, key: str, rank_col: str, order_col: str, first_cols: Sequence[str],
+                     last_cols: Sequence[str]) -> DataFrame:
+    """What ``survivorship_merge`` keeps, each value together with its source rank and position, so that rows of a
+    later delivery can still be merged in (``merge_survivors``)."""
+    def ranked(col: str) -> Column:
+        return F.when(F.col(col).isNotNull(), F.struct(F.col(rank_col).alias("rank"), F.col(order_col).alias("position"),
+                                                       F.col(col).alias("value")))
+
+    aggs = [F.min(ranked(c)).alias(c) for c in first_cols] + [F.max(ranked(c)).alias(c) for c in last_cols]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+
+
+def merge_survivors(known: DataFrame, further: DataFrame, key: str, first_cols: Sequence[str],
+                    last_cols: Sequence[str]) -> DataFrame:
+    """Survivors of both inputs together. Merging the same rows twice, or in another order, gives the same."""
+    return (known.unionByName(further).groupBy(key)
+            .agg(*[F.min(c).alias(c) for c in first_cols], *[F.max(c).alias(c) for c in last_cols]))
+
+
+def survivor_values(survivors: DataFrame, key: str) -> DataFrame:
+    """The bare values of ranked survivors."""
+    return survivors.select(key, *[F.col(c)["value"].alias(c) for c in survivors.columns if c != key])

@@ -7,9 +7,8 @@ than its arc, so every pair within ``radius`` shares a cube, and because a candi
 produced twice. The exact haversine filter then keeps the true pairs. This holds across the 180° meridian
 and at the poles, where latitude/longitude grids break down.
 
-Only the anchor side is replicated (at most 27 cubes with the default size, times the parts), and the large
-candidate side is scanned once. Each cube's candidates are dealt into parts, so a crowded cube is shared by several
-tasks whatever its size.
+Only the anchor side is replicated (at most 27 cubes with the default size). A crowded cube's candidates are dealt
+into parts, as many as their counted number asks for, and its anchors are listed once for each; other cubes stay whole.
 """
 
 from __future__ import annotations
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 
 from catchment.functions.geo import ecef, haversine_m
 
+# Candidates of a cube that one task compares with the cube's anchors.
+PART_POINTS = 1000
 # Extra margin, in metres, added to the anchor's box to absorb floating-point error in x, y, z.
 _BOX_MARGIN_M = 1.0
 
@@ -53,8 +54,7 @@ def with_reach(df: DataFrame, lat: str, lon: str, radius_m: float, cube_m: float
 def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
                 anchor_lat: str = "latitude", anchor_lon: str = "longitude",
                 cand_lat: str = "latitude", cand_lon: str = "longitude",
-                distance_col: str = "distance_m", cube_m: float | None = None,
-                parts: int = 8) -> DataFrame:
+                distance_col: str = "distance_m", cube_m: float | None = None) -> DataFrame:
     """Inner join of anchors and candidates at haversine distance <= ``radius_m``, with the distance.
 
     Column names of the two sides must not collide, except for the coordinate names, which are taken
@@ -64,10 +64,14 @@ def radius_join(anchors: DataFrame, candidates: DataFrame, radius_m: float,
     a = with_reach(anchors.withColumnsRenamed({anchor_lat: "_alat", anchor_lon: "_alon"}),
                    "_alat", "_alon", radius_m, size)
     c = with_cube(candidates, cand_lat, cand_lon, size)
-    # Every cube is split into parts by a hash of the candidate; anchors are listed once for each part. The
-    # hint keeps the join on these keys even where a side is small, so it never runs in the scan's few tasks.
-    a = a.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
-    c = c.withColumn("_part", F.pmod(F.xxhash64(*candidates.columns), F.lit(parts)))
+    # Broadcast: crowded cubes are at most one for every PART_POINTS candidates, and at most as many as cover the Earth.
+    cube = ["_cx", "_cy", "_cz"]
+    crowded = F.broadcast(with_cube(candidates.select(cand_lat, cand_lon), cand_lat, cand_lon, size).groupBy(cube)
+                          .agg((F.floor(F.count(F.lit(1)) / PART_POINTS) + 1).alias("_parts")).where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1)).cast("bigint")
+    a = a.join(crowded, cube, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("_parts")
+    c = c.join(crowded, cube, "left").withColumn("_part", F.pmod(F.xxhash64(*candidates.columns), parts)).drop("_parts")
+    # The hint keeps the join on these keys even where a side is small, so it never runs in the scan's few tasks.
     joined = a.hint("shuffle_hash").join(c, on=["_cx", "_cy", "_cz", "_part"], how="inner")
     dist = haversine_m(F.col("_alat"), F.col("_alon"), F.col(cand_lat), F.col(cand_lon))
     return (joined.withColumn(distance_col, dist)

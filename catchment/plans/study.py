@@ -14,6 +14,7 @@ pages) share them:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from pyspark.sql.window import Window
 from catchment.functions.geo import circle_area_km2
 from catchment.functions.numbers import parse_currency, parse_grouped_number, price_tier
 from catchment.functions.text import token_from_end
+from catchment.operators.cubes import any_within, count_within, nearest_candidates
 from catchment.operators.dedup import dedup_keep_last, head_per_group
 from catchment.operators.keys import Numbered, encode_first_appearance, number_rows
 from catchment.operators.layers import chart_series, density_grid, point_layer, shared_points
@@ -121,7 +123,11 @@ def college_snapshot(wiki: DataFrame, directory: DataFrame, aliases: DataFrame,
     """One row per resolved place with its description, merged attributes, coordinates and city."""
     rows = listing_rows(wiki, directory, order_col)
     resolved = resolve_names(rows, "college_name", aliases).where(F.col("place_id").isNotNull())
-    merged = merge_resolved(resolved)
+    return locate(merge_resolved(resolved), gazetteer)
+
+
+def locate(merged: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Merged records with their place's description and coordinates, and a city for those without one."""
     places = gazetteer.select("place_id", F.col("description").alias("normalize_name"), "latitude",
                               "longitude")
     located = merged.join(places, on="place_id", how="left")
@@ -160,9 +166,21 @@ def nearest_k(pairs: DataFrame, k: int = NEARBY_LIMIT) -> DataFrame:
     return head_per_group(pairs, ["place_id"], order, k, rank_col="rank")
 
 
+def nearest_businesses(colleges: DataFrame, businesses: DataFrame, k: int = NEARBY_LIMIT,
+                       radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
+    """The k nearest searched businesses within the radius per place, ranked as by ``nearest_k``."""
+    anchors = colleges.select("place_id", "latitude", "longitude")
+    return nearest_k(nearest_candidates(anchors, searchable_points(businesses), radius_m, k, "place_id", "business_id"), k)
+
+
 def kept_businesses(colleges: DataFrame, businesses: DataFrame) -> DataFrame:
     """The nearest twenty searched businesses within the radius per college, as snapshot fields."""
-    return nearest_k(nearby_pairs(colleges, businesses)).select(
+    return shop_fields(nearest_businesses(colleges, businesses))
+
+
+def shop_fields(ranked: DataFrame) -> DataFrame:
+    """Ranked pairs of college and business, as snapshot fields."""
+    return ranked.select(
         "place_id", F.col("rank").cast("int").alias("position"), F.col("name").alias("store_name"),
         "review_count", "rating", "latitude", "longitude", "price",
         F.col("distance_m").alias("distance_from_college"))
@@ -319,15 +337,15 @@ def analysis_rows(colleges: DataFrame, facts: DataFrame) -> DataFrame:
     return with_trimmed_enrollment(rows)
 
 
-def measure_rows(college_snap: DataFrame, flat: DataFrame) -> DataFrame:
-    """The wide table's college name and seven numeric columns, from the college snapshot and its kept
-    businesses in long form. Every fact resolves to its college, city and shop, so these are exactly the
+def measure_rows(college_snap: DataFrame, flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The wide table's college name and seven numeric columns, after the snapshot's columns to ``keep``, from the
+    college snapshot and its kept businesses in long form. Every fact resolves to its college, city and shop, so these are exactly the
     wide table's rows for those columns; the id-bearing dimensions are not needed to compute them."""
     colleges = college_snap.select(
-        "place_id", "normalize_name", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
+        "place_id", *[c for c in keep if c != "place_id"], "normalize_name", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
         parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
     return colleges.join(flat, on="place_id", how="inner").select(
-        "normalize_name", "enrollment", "tuition", "year_founded", F.col("review_count").cast("bigint"),
+        *keep, "normalize_name", "enrollment", "tuition", "year_founded", F.col("review_count").cast("bigint"),
         F.col("rating").cast("double"), price_tier(F.col("price")).cast("int").alias("price"),
         F.col("distance_from_college").cast("double"))
 
@@ -338,10 +356,10 @@ def analysis_rows_from_flat(college_snap: DataFrame, flat: DataFrame) -> DataFra
     return with_trimmed_enrollment(measure_rows(college_snap, flat))
 
 
-def means_of_rows(rows: DataFrame) -> DataFrame:
-    """Mean y per analysis and distinct x, all eight analyses from one scan."""
+def means_of_rows(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Mean y per group, analysis and distinct x, all eight analyses from one scan."""
     pairs = [(f"{x}_vs_{y}", F.col(x), F.col(y)) for x, y in ANALYSES]
-    return group_mean(stack_pairs(rows, pairs))
+    return group_mean(stack_pairs(rows, pairs, groups), [*groups, "analysis"])
 
 
 def analysis_means(colleges: DataFrame, facts: DataFrame) -> DataFrame:
@@ -453,10 +471,9 @@ def shared_shops(facts: DataFrame, shops: DataFrame) -> DataFrame:
 def catchment_density(colleges: DataFrame, businesses: DataFrame, radius_m: float = SEARCH_RADIUS_M) -> DataFrame:
     """Per college: searched shops within the radius without the cap, and shops per square kilometre.
 
-    Business ids and place ids must be unique in their tables; each pair then counts once, before any shuffle.
+    Business ids and place ids must be unique in their tables.
     """
-    counts = nearby_pairs(colleges, businesses, radius_m).groupBy("place_id") \
-        .agg(F.count("business_id").alias("shops"))
+    counts = count_within(colleges, searchable_points(businesses), radius_m, "place_id").withColumnRenamed("points", "shops")
     out = colleges.select("college_id", "place_id").join(counts, on="place_id", how="left")
     shops = F.coalesce(F.col("shops"), F.lit(0)).cast("bigint")
     return out.select(F.col("college_id").cast("bigint"), "place_id", shops.alias("shops"),
@@ -482,8 +499,8 @@ def approx_nearby_counts(colleges: DataFrame, businesses: DataFrame, radius_m: f
 
 def colleges_without_shops(colleges: DataFrame, businesses: DataFrame) -> DataFrame:
     """Colleges with no searched business in range, including those without coordinates."""
-    with_pairs = nearby_pairs(colleges, businesses).select("place_id").distinct()
-    return colleges.join(with_pairs, on="place_id", how="left_anti") \
+    with_shops = any_within(colleges, searchable_points(businesses), SEARCH_RADIUS_M, "place_id")
+    return colleges.join(with_shops, on="place_id", how="left_anti") \
         .select(F.col("college_id").cast("bigint"), "place_id", "normalize_name")
 
 

@@ -97,6 +97,15 @@ def load_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | None
     return spark.read.parquet(path) if path else None
 
 
+def open_tables(spark: SparkSession, place: str) -> list[str]:
+    """Make the newest complete version of every table saved below ``place`` available to SQL under its own name, in
+    any later session; returns the names."""
+    saved = complete_snapshots(spark, place)
+    for name, path in saved.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return sorted(saved)
+
+
 def new_stage_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared work folder for staged files of this run."""
     return f"{work_root(spark)}/stage/{purpose}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
