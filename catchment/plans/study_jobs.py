@@ -176,8 +176,8 @@ def radius_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearby_top_k_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest searched businesses per college, ranked."""
     colleges = college_snapshot(spark, data_dir)
-    pairs = S.nearby_pairs(colleges, read_table(spark, data_dir, "businesses"))
-    return S.nearest_k(pairs).select("place_id", F.col("rank").cast("int"), "business_id", "distance_m")
+    nearest = S.nearest_businesses(colleges, read_table(spark, data_dir, "businesses"))
+    return nearest.select("place_id", F.col("rank").cast("int"), "business_id", "distance_m")
 
 
 def colleges_without_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
