@@ -1,12 +1,12 @@
 """Decoders for the bodies of stored service responses.
 
-Each decoder parses a JSON text column with ``from_json`` against a fixed schema. A body that is not valid
-JSON, or lacks the path, yields nulls instead of failing the job.
+``decode`` parses the bodies against a fixed schema, and the other functions read from the parsed answer. A body that
+is not valid JSON, or lacks the path, yields nulls instead of failing the job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,29 +57,31 @@ SEARCH_SCHEMA = T.StructType([
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _decoded(body: Column, schema: T.StructType) -> Column:
-    """The body as a struct; null unless it is one valid JSON value.
+def decode(responses: DataFrame, schema: T.StructType) -> DataFrame:
+    """Replace ``body`` by ``answer``: the body as a struct, null unless it is one valid JSON value.
 
+    Parsing is a step of its own, so that each body is parsed once however many fields are read from the answer.
     Spark stops reading after the first value. As the only item of an array, a value with text after it is
     either malformed or one of several.
     """
-    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema), _STRICT)
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(schema), _STRICT)
+    return (responses.withColumn("_items", items)
+            .withColumn("answer", F.when(F.size("_items") == 1, F.get("_items", F.lit(0)))).drop("body", "_items"))
 
 
-def top_prediction(body: Column) -> Column:
+def top_prediction(answer: Column) -> Column:
     """Struct (description, place_id) of the first prediction; null when there is none."""
-    return F.get(_decoded(body, AUTOCOMPLETE_SCHEMA)["predictions"], 0)
+    return F.get(answer["predictions"], 0)
 
 
-def first_location(body: Column) -> Column:
+def first_location(answer: Column) -> Column:
     """Struct (lat, lng) of the first geocoding result; null when there is none."""
-    return F.get(_decoded(body, GEOCODE_SCHEMA)["results"], 0)["geometry"]["location"]
+    return F.get(answer["results"], 0)["geometry"]["location"]
 
 
-def search_businesses(body: Column) -> Column:
-    """Array of business structs of a radius-search body; null when the body has none."""
-    return _decoded(body, SEARCH_SCHEMA)["businesses"]
+def search_businesses(answer: Column) -> Column:
+    """Array of business structs of a radius search; null when the answer has none."""
+    return answer["businesses"]
 
 
 def business_fields(b: Column) -> dict[str, Column]:

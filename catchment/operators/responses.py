@@ -48,20 +48,21 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 def decode_predictions(ok: DataFrame) -> DataFrame:
     """Top prediction's description and place id per autocomplete response."""
-    top = J.top_prediction(F.col("body"))
-    return ok.select("response_id", "request_key", top["description"].alias("description"),
+    top = J.top_prediction(F.col("answer"))
+    return J.decode(ok, J.AUTOCOMPLETE_SCHEMA).select("response_id", "request_key", top["description"].alias("description"),
                      top["place_id"].alias("place_id"))
 
 
 def decode_coordinates(ok: DataFrame) -> DataFrame:
     """First geocoding result's latitude and longitude per geocode response."""
-    loc = J.first_location(F.col("body"))
-    return ok.select("response_id", "request_key", loc["lat"].alias("latitude"), loc["lng"].alias("longitude"))
+    loc = J.first_location(F.col("answer"))
+    return J.decode(ok, J.GEOCODE_SCHEMA).select("response_id", "request_key", loc["lat"].alias("latitude"), loc["lng"].alias("longitude"))
 
 
 def decode_businesses(ok: DataFrame, keep: tuple[str, ...] = ("response_id", "request_key")) -> DataFrame:
     """One row per listed business of each search response, position from 1 in body order."""
-    exploded = ok.select(*keep, F.posexplode(J.search_businesses(F.col("body"))).alias("_pos", "_b"))
+    # The outer form, because Spark would parse the bodies again to filter out those without businesses beforehand.
+    exploded = J.decode(ok, J.SEARCH_SCHEMA).select(*keep, F.posexplode_outer(J.search_businesses(F.col("answer"))).alias("_pos", "_b"))
     fields = J.business_fields(F.col("_b"))
-    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
+    return exploded.where("_pos is not null").select(*keep, (F.col("_pos") + 1).cast("int").alias("position"),
                            *[c.alias(name) for name, c in fields.items()])

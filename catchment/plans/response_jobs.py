@@ -71,23 +71,23 @@ def college_snapshot_from_responses(wiki: DataFrame, directory: DataFrame, api:
     gives the place and its description.
     """
     answers = R.latest_answers(api)
-    top = J.top_prediction(F.col("body"))
-    lookups = answers_of(answers, "autocomplete").select(
+    top = J.top_prediction(F.col("answer"))
+    lookups = J.decode(answers_of(answers, "autocomplete"), J.AUTOCOMPLETE_SCHEMA).select(
         F.col("request_key").alias("college_name"), top["place_id"].alias("place_id"),
         top["description"].alias("normalize_name")).where(F.col("place_id").isNotNull())
     rows = S.listing_rows(wiki, directory).join(lookups, on="college_name", how="inner")
     merged = S.merge_resolved(rows, extra_first=("normalize_name",))
-    loc = J.first_location(F.col("body"))
-    coords = answers_of(answers, "geocode").select(F.col("request_key").alias("place_id"),
-                                                   loc["lat"].alias("latitude"), loc["lng"].alias("longitude"))
+    loc = J.first_location(F.col("answer"))
+    coords = J.decode(answers_of(answers, "geocode"), J.GEOCODE_SCHEMA).select(
+        F.col("request_key").alias("place_id"), loc["lat"].alias("latitude"), loc["lng"].alias("longitude"))
     located = merged.join(coords, on="place_id", how="left")
     return S.fill_city(located).select(*S.SNAPSHOT_COLUMNS)
 
 
 def shop_snapshot_from_responses(colleges: DataFrame, api: DataFrame) -> DataFrame:
     """Per college, the businesses of its stored search answer, in body order, as aligned arrays."""
-    answers = answers_of(R.latest_answers(api), "search") \
-        .select(F.col("request_key").alias("place_id"), J.search_businesses(F.col("body")).alias("_b"))
+    answers = J.decode(answers_of(R.latest_answers(api), "search"), J.SEARCH_SCHEMA) \
+        .select(F.col("request_key").alias("place_id"), J.search_businesses(F.col("answer")).alias("_b"))
     fields = {
         "store_name": (lambda b: b["name"], T.StringType()),
         "review_count": (lambda b: b["review_count"], T.LongType()),

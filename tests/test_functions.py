@@ -59,14 +59,14 @@ def test_haversine_matches_python_and_nulls(spark, pts):
 
 
 def test_only_valid_json_bodies_are_decoded(spark):
-    from catchment.functions.json import first_location, search_businesses, top_prediction
+    from catchment.functions import json as J
     bodies = {
-        top_prediction: '{"predictions": [{"description": "A, B", "place_id": "p"}], "status": "OK"}',
-        first_location: '{"results": [{"geometry": {"location": {"lat": 1.5, "lng": 2}}}]}',
-        search_businesses: '{"businesses": [{"id": "1", "name": "T", "coordinates": {"latitude": 1.0}}], "total": 1}',
+        (J.AUTOCOMPLETE_SCHEMA, J.top_prediction): '{"predictions": [{"description": "A, B", "place_id": "p"}], "status": "OK"}',
+        (J.GEOCODE_SCHEMA, J.first_location): '{"results": [{"geometry": {"location": {"lat": 1.5, "lng": 2}}}]}',
+        (J.SEARCH_SCHEMA, J.search_businesses): '{"businesses": [{"id": "1", "name": "T", "coordinates": {"latitude": 1.0}}], "total": 1}',
     }
-    for decode, good in bodies.items():
+    for (schema, read), good in bodies.items():
         bad = [good.replace('"', "'"), good + " and more", good + "}", good + "," + good, good[:-9], "", "null", "[]", None]
         rows = spark.createDataFrame([(good,), (f" {good}\n",), *((b,) for b in bad)], "body string")
-        decoded = [r[0] for r in rows.coalesce(1).select(decode(F.col("body"))).collect()]
+        decoded = [r[0] for r in J.decode(rows.coalesce(1), schema).select(read(F.col("answer"))).collect()]
         assert decoded[0] and decoded[1] == decoded[0] and decoded[2:] == [None] * len(bad), decoded

@@ -61,6 +61,12 @@ def test_pages_and_bodies_are_not_shuffled(spark, folder):
         assert "response_id" in decoded and "body" not in decoded
 
 
+def test_each_body_is_parsed_once(spark, folder):
+    for job, parsers in ((R.json_top_prediction_job, 1), (R.json_coordinates_job, 1), (R.json_businesses_job, 1), (R.enrich_from_responses_job, 2)):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == parsers, plan
+
+
 def test_chart_series_reads_its_points_once(spark):
     points = spark.range(3).selectExpr("'a' AS analysis", "double(id) AS x", "double(id) AS y")
     got = chart_series(points, {"all": ("a", {}), "low": ("a", {"x": (None, 1)}), "none": ("b", {})})
