@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from catchment.llm.words import Words, mix, words
 from catchment.session import ensure_checkpoint_dir
+from catchment.sources.storage import new_stage_path
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -190,9 +191,12 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    # A row is known by its place in the input, as ids may be missing or repeated.
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
-                       F.coalesce(train, F.lit(False)).alias("train"), F.col(id_col).alias("id"))
+    # A row is known by a number, as ids may be missing or repeated. The numbers depend on how the input is cut into
+    # tasks, so they are written down once.
+    stored = new_stage_path(spark, "numbered-texts")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
+                F.coalesce(train, F.lit(False)).alias("train"), F.col(id_col).alias("id")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     size = rows.agg(F.sum(F.length("text")).alias("chars"), F.count_if("train").alias("texts")).first()
     blocks = 1 + int((size["chars"] or 0) / 8 / BLOCK_ENTRIES)
     entries = "block int, words binary, counts binary, rows binary, classes binary, train binary"

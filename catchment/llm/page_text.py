@@ -64,7 +64,8 @@ def _names(tag: str, attributes: str) -> str:
 
 
 def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
-    """A page's text blocks in order: the names around each, its text with single spaces, and its linked characters."""
+    """A page's text blocks in order: the distinct names of all elements around each, its text with single spaces, and
+    its linked characters."""
     page = page or ""
     blocks: list[tuple[str, str, int]] = []
     around: list[tuple[str, str]] = []
@@ -80,7 +81,7 @@ def text_blocks(page: str | None) -> list[tuple[str, str, int]]:
     def end_block() -> None:
         text = html.unescape("".join(parts))
         if text := " ".join(text.split()):
-            blocks.append((" ".join([names for _, names in around[-32:]]), text, linked))
+            blocks.append((" ".join(dict.fromkeys(names for _, names in around)), text, linked))
         parts.clear()
 
     for m in _MARKUP.finditer(page):

@@ -13,6 +13,7 @@ up these numbers for all n-grams of a block of texts at once.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -136,17 +137,32 @@ def _gram_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(gram_shares(batch.column(0)))
         yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in rows], pa.list_(pa.int32())),
                                           pa.array([s for _, s in rows], pa.list_(pa.float32())),
-                                          batch.column(1), batch.column(2)], ["grams", "shares", "label", "weight"])
+                                          batch.column(1), batch.column(2), pa.array([zlib.crc32(g) for g, _ in rows], pa.int64())],
+                                         ["grams", "shares", "label", "weight", "place"])
+
+
+def _fit_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        rows = pa.Table.from_batches(parts)
+        model = fit_embeddings(rows["grams"].combine_chunks(), rows["shares"].combine_chunks(),
+                               rows["label"].to_numpy(), rows["weight"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.base])], ["weights", "base"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 4_000,
                  leave_out: tuple[int, int] | None = None, label_col: str = "toxic", id_col: str = "doc_id",
                  text_col: str = "text") -> ToxicityModel:
-    """Fit the model on at most ``per_label`` documents of either label (see ``labelled_texts``)."""
+    """Fit the model on at most ``per_label`` documents of either label (see ``labelled_texts``).
+
+    One executor trains on the sample; the driver receives the finished model only. A text takes 8 bytes for each
+    distinct n-gram bucket it has, 1 MB at most.
+    """
     sample = labelled_texts(docs, labels, label_col, per_label, leave_out, id_col, text_col)
-    rows = sample.mapInArrow(_gram_rows, "grams array<int>, shares array<float>, label double, weight double").toArrow()
-    return fit_embeddings(rows["grams"].combine_chunks(), rows["shares"].combine_chunks(),
-                          rows["label"].to_numpy(), rows["weight"].to_numpy())
+    rows = (sample.mapInArrow(_gram_rows, "grams array<int>, shares array<float>, label double, weight double, place bigint")
+            .repartition(1).sortWithinPartitions("place").mapInArrow(_fit_rows, "weights binary, base double").collect())
+    if not rows:
+        return fit_embeddings(pa.array([], pa.list_(pa.int32())), pa.array([], pa.list_(pa.float32())), np.zeros(0), np.zeros(0))
+    return ToxicityModel(np.frombuffer(rows[0]["weights"], np.float32), rows[0]["base"])
 
 
 def toxicity_score(model: ToxicityModel, text_col: str = "text") -> Column:

@@ -144,6 +144,24 @@ def test_context_is_learned_at_every_place_of_a_text(spark):
     assert scores[0] + scores[1] > scores[2] + scores[3] + 0.1
 
 
+def test_scores_do_not_depend_on_how_the_input_is_cut(spark, tmp_path):
+    """More tasks read the texts when the scores are collected than when the model was trained."""
+    rows = [(i, " ".join(f"w{j % (i + 2)}" for j in range(i))) for i in range(200)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4).write.parquet(path)
+    docs = score_documents(spark.read.parquet(path), F.col("doc_id") % 2 == 0)
+    before = {r.doc_id: r[1:] for r in docs.collect()}
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "512")
+    try:
+        assert {r.doc_id: r[1:] for r in docs.select("*").collect()} == before
+    finally:
+        spark.conf.unset(key)
+    for i, text in rows:
+        words = text.split()
+        assert before[i][:2] == (len(words) + 1, 1 + sum(w in {f"w{j}" for j in range(198)} for w in words))
+
+
 def test_the_context_table_grows_with_the_vocabulary():
     assert all(types / table_buckets(types) <= 64 for types in (0, 400, 404_216, 5_000_000, 10**8))
 

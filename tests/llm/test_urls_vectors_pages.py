@@ -97,6 +97,9 @@ def test_main_text_of_known_and_unknown_layouts(spark):
     for i in range(40):
         assert got[i] == " ".join([f"Head {i}", *(f"Sentence {j} of text {i} & more words in it." for j in range(1 + i % 7))])
     assert got[40] == got[41] == ""
+    # Deep inside other elements, an article stays one.
+    deep = made_page(3).replace("<article>", "<article>" + "<div>" * 40).replace("</article>", "</div>" * 40 + "</article>")
+    assert spark.createDataFrame([(deep,)], "html string").select(main_text(model)).first()[0] == got[3]
     other = ("<body><div class='menu'><a href=/>Start</a></div><main><h1>News</h1><p>The text has a long first sentence.</p>"
              "<p>It also has a second one.</p></main><section id='comments'><p>I liked the text, thank you.</p></section></body>")
     row = spark.createDataFrame([(other,)], "html string").select(main_text(model)).first()
