@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding with reuse of chunks that texts share.
 
-A text is cut where a rolling hash of the bytes before a word says so, so equal passages are cut alike wherever
-they stand. Each distinct chunk is encoded once per worker and its ids are reused. Cutting is only right where the
-tokenizer treats both sides apart: the first join of each kind (by the bytes next to it) is encoded across, and
-where the ids differ from those of the two sides, joins of that kind are undone and the joined chunk is encoded
-whole. So the ids always equal those of the whole text.
+A text is cut at the end of a word where the word's rolling hash says so, so equal passages are cut alike wherever they
+stand, and white space stays with what follows. Each distinct chunk is encoded once per worker and its ids are reused.
+Cutting is only right where the tokenizer treats both sides apart: the first join of each kind (the characters on both
+sides and the white space between them) is encoded across, and where the ids differ from those of the two sides, joins
+of that kind are undone and the joined chunk is encoded whole. So the ids equal those of the whole text for every
+tokenizer that splits words by the characters around white space.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catchment.llm.words import Words, words
+from catchment.llm.words import Words, span_hashes, words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CACHED_CHUNKS = 300_000
+CACHED_BYTES = 96 << 20
+ENTRY_BYTES = 100  # of a dictionary, about
 
 
 class ChunkEncoder:
@@ -47,50 +49,63 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
-        self.separate = np.full(1 << 16, -1, np.int8)  # by the bytes beside a join: 1 apart, 0 together, -1 not yet known
+        self.recent_bytes = 0
+        self.apart: dict[int, bool] = {}  # by the kind of a join
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _cuts(self, block: Words, raw: bytes) -> np.ndarray:
-        """For each word, whether a chunk starts at it."""
-        cut = np.zeros(len(block.starts), bool)
-        if len(cut) > 1:
-            kind = block.data[block.ends[:-1] - 1].astype(np.int64) * 256 + block.data[block.starts[1:]]
-            new, example = np.unique(kind, return_index=True)
-            for k, i in zip(new.tolist(), example.tolist()):
-                if self.separate[k] < 0:
-                    left, right = raw[block.starts[i]:block.starts[i + 1]], raw[block.starts[i + 1]:block.ends[i + 1]]
-                    joined, *parts = self._ids([left + right, left, right])
-                    self.separate[k] = joined == b"".join(parts)
-            cut[1:] = self.separate[kind] == 1
-            if self.chunk_words > 1:
-                cut[1:] &= block.hashes()[:-1] % np.uint64(self.chunk_words) == 0
+        """For each word but the last, whether a chunk ends with it."""
+        if len(block.starts) < 2:
+            return np.zeros(0, bool)
+        position = np.arange(len(block.data) + 1)
+        first_byte = np.append((block.data & 0xC0) != 0x80, True)
+        character = np.maximum.accumulate(np.where(first_byte, position, 0))
+        following = np.minimum.accumulate(np.where(first_byte, position, len(block.data))[::-1])[::-1]
+        kinds, example, which = np.unique(
+            span_hashes(block.data, character[block.ends[:-1] - 1], following[block.starts[1:] + 1]),
+            return_index=True, return_inverse=True)
+        kinds = kinds.tolist()
+        new = [(k, i) for k, i in zip(kinds, example.tolist()) if k not in self.apart]
+        sides = [(raw[block.starts[i]:block.ends[i]], raw[block.ends[i]:block.ends[i + 1]]) for _, i in new]
+        ids = self._ids([part for left, right in sides for part in (left + right, left, right)])
+        for at, (k, _) in enumerate(new):
+            self.apart[k] = ids[3 * at] == ids[3 * at + 1] + ids[3 * at + 2]
+        cut = np.array([self.apart[k] for k in kinds])[which]
+        if self.chunk_words > 1:
+            cut &= block.hashes()[:-1] % np.uint64(self.chunk_words) == 0
         return cut
 
+    def _known(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of distinct chunks; those not met lately are encoded."""
+        found = [self.recent.get(c) for c in chunks]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        for i in missing:
+            found[i] = self.older.get(chunks[i])
+        unknown = [i for i in missing if found[i] is None]
+        for i, ids in zip(unknown, self._ids([chunks[i] for i in unknown])):
+            found[i] = ids
+        for i in missing:
+            self.recent[chunks[i]] = found[i]
+            self.recent_bytes += sys.getsizeof(chunks[i]) + sys.getsizeof(found[i]) + ENTRY_BYTES
+        if self.recent_bytes > CACHED_BYTES:
+            self.older, self.recent, self.recent_bytes = self.recent, {}, 0
+        return found
+
     def encode(self, column: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
         """The ids of neighbouring texts, each as little-endian unsigned 32-bit integers."""
         if not hasattr(self, "tokenizer"):
             self._start()
         for block in words(column):
             raw = block.data.tobytes()
-            cuts = np.union1d(block.starts[self._cuts(block, raw)], block.offsets)
-            edges = cuts.tolist()
-            chunks = [raw[a:b] for a, b in zip(edges, edges[1:])]
-            missing = [c for c in set(chunks) if c not in self.recent]
-            unknown = []
-            for c in missing:
-                if (ids := self.older.get(c)) is None:
-                    unknown.append(c)
-                else:
-                    self.recent[c] = ids
-            self.recent.update(zip(unknown, self._ids(unknown)))
-            ids = list(map(self.recent.__getitem__, chunks))
-            ends = np.searchsorted(cuts, block.offsets).tolist()
+            edges = np.union1d(block.ends[:-1][self._cuts(block, raw)], block.offsets)
+            _, example, which = np.unique(span_hashes(block.data, edges[:-1], edges[1:]), return_index=True, return_inverse=True)
+            known = self._known([raw[a:b] for a, b in zip(edges[example].tolist(), edges[example + 1].tolist())])
+            ids = list(map(known.__getitem__, which.tolist()))
+            ends = np.searchsorted(edges, block.offsets).tolist()
             yield block.texts, [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
-            if len(self.recent) > CACHED_CHUNKS:
-                self.older, self.recent = self.recent, {}
 
     def decode(self, ids: list[bytes]) -> list[str]:
         return self.tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False)

@@ -25,6 +25,7 @@ _RNG = np.random.default_rng(20_240_607)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_VALUE = _BYTE_VALUE.copy()
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
 _PLACE_VALUE = _RNG.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 3
@@ -48,6 +49,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _EXACT_VALUE) -> np.ndarray:
+    """A 64-bit rolling hash of the bytes of each span; ``values`` says which bytes compare equal."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some neighbouring texts: text ``i`` has words ``first[i]`` up to ``first[i + 1]``."""
@@ -61,10 +69,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        values = _BYTE_VALUE[self.data] * _power_table(_BASE, len(self.data))
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values, out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _power_table(_BASE_INVERSE, len(values) + 1)[self.starts])
+        return span_hashes(self.data, self.starts, self.ends, _BYTE_VALUE)
 
     def distinct(self) -> Words:
         """The same texts with only the first occurrence of each word."""

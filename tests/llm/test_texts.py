@@ -110,14 +110,21 @@ def test_encoding_is_exact_and_round_trips(docs):
             assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def test_encoding_repairs_joins_that_matter(spark):
-    """A tokenizer that keeps white space gives other ids across a join, so its texts must not be cut there."""
+@pytest.mark.parametrize("chunk_words", [1, 3])
+def test_encoding_keeps_white_space_exactly(spark, chunk_words):
+    """A tokenizer that keeps white space gives other ids when a text is cut at the wrong side of it."""
     tokenizers = pytest.importorskip("tokenizers")
     file = os.path.join(os.path.dirname(TOKENIZER), "byte_bpe_50k.json")
-    tokenizer, text = tokenizers.Tokenizer.from_file(file), "The cat sat.\n\nIt  slept on a mat, and so did I."
-    row = encode_documents(spark.createDataFrame([(1, text)], "doc_id int, text string"), file).first()
-    assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
-    assert row.decoded == text
+    tokenizer, rng = tokenizers.Tokenizer.from_file(file), random.Random(5)
+    parts = ["cat", "sat", "Sat", "é", "日本", "it's", "12", "!?", " ", "  ", "\n", "\t \n", "\u00a0", "\u2003", "<|endoftext|>", "'s"]
+    texts = ["cat\nsat cat sat", "The cat sat.\n\nIt  slept on a mat, and so did I. ", " ", "x" * 70_000]
+    texts += ["".join(rng.choices(parts, k=40)) for _ in range(300)]
+    rows = encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), file, chunk_words=chunk_words).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id]
+        assert np.frombuffer(row.ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert row.decoded == text
 
 
 def test_base_scores_equal_a_plain_count_and_context_helps(docs):
