@@ -62,14 +62,14 @@ def cubes_near(anchors: DataFrame, cubes: DataFrame, radius_m: float, parts: int
             .withColumn("_far", far).withColumn("_inside", F.col("_far") <= chord_m(radius_m) - _MARGIN_M))
 
 
-def _counts(points: DataFrame, size: float, sums: Sequence[str] = ()) -> DataFrame:
-    return (with_cube(points, "latitude", "longitude", size).groupBy(CUBE)
+def _counts(points: DataFrame, size: float, sums: Sequence[str] = (), groups: Sequence[str] = ()) -> DataFrame:
+    return (with_cube(points, "latitude", "longitude", size).groupBy(*CUBE, *groups)
             .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in sums]))
 
 
-def _measured(near: DataFrame, points: DataFrame, size: float, lat: str, lon: str) -> DataFrame:
+def _measured(near: DataFrame, points: DataFrame, size: float, lat: str, lon: str, groups: Sequence[str] = ()) -> DataFrame:
     """Anchors with the points of their cubes, and the distance."""
-    return (near.join(with_cube(points, "latitude", "longitude", size), CUBE)
+    return (near.join(with_cube(points, "latitude", "longitude", size), [*CUBE, *groups])
             .withColumn("distance_m", haversine_m(F.col(lat), F.col(lon), F.col("latitude"), F.col("longitude"))))
 
 
@@ -93,15 +93,20 @@ def count_within(anchors: DataFrame, points: DataFrame, radius_m: float, id_col:
             .groupBy(id_col).agg(F.sum("_n").alias("points"), *[F.sum(c).alias(c) for c in sums]))
 
 
-def any_within(anchors: DataFrame, points: DataFrame, radius_m: float, id_col: str, parts: int = 8) -> DataFrame:
-    """The ids of anchors with a point within ``radius_m``. Only anchors without an inner cube have points measured."""
-    size = radius_m / parts
-    points = points.select("latitude", "longitude")
-    near = cubes_near(_anchors(anchors, id_col), _counts(points, size), radius_m, parts, "_alat", "_alon")
-    sure = near.where("_inside").select(id_col).distinct()
-    unsure = near.where("not _inside").join(sure, id_col, "left_anti")
-    measured = _measured(unsure, points, size, "_alat", "_alon").where(F.col("distance_m") <= radius_m)
-    return sure.unionByName(measured.select(id_col).distinct())
+def any_within(anchors: DataFrame, points: DataFrame, radius_m: float, id_col: str, parts: int = 8,
+               groups: Sequence[str] = ()) -> DataFrame:
+    """The ids of anchors with a point within ``radius_m``. Only anchors without an inner cube have points measured.
+
+    With ``groups``, columns of the points, it returns every distinct id and group that are so near. Anchors may share
+    an id: one of them is enough.
+    """
+    size, found = radius_m / parts, [id_col, *groups]
+    points = points.select("latitude", "longitude", *groups)
+    near = cubes_near(_anchors(anchors, id_col), _counts(points, size, groups=groups), radius_m, parts, "_alat", "_alon")
+    sure = near.where("_inside").select(found).distinct()
+    unsure = near.where("not _inside").join(sure, found, "left_anti")
+    measured = _measured(unsure, points, size, "_alat", "_alon", groups).where(F.col("distance_m") <= radius_m)
+    return sure.unionByName(measured.select(found).distinct())
 
 
 def nearest_candidates(anchors: DataFrame, points: DataFrame, radius_m: float, k: int, id_col: str, tie_col: str,

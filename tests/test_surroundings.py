@@ -14,9 +14,11 @@ from catchment.operators.keys import extend_keys
 from catchment.operators.regression import linear_models
 from catchment.operators.similar_names import similar_names
 from catchment.operators.stats import linear_fit
+from catchment.plans import hotspot_jobs as H
 from catchment.plans import inference_jobs as I
 from catchment.plans import name_jobs as N
 from catchment.plans import surroundings_jobs as U
+from catchment.plans import trace_jobs as TR
 from catchment.plans.study import nearest_k
 
 RADIUS = 16093.0
@@ -80,6 +82,34 @@ def test_a_growing_city_adds_no_candidates(spark):
     assert candidates(20_000) < 2 * candidates(2_000) < 10 * 2_000
 
 
+def test_hotspots_equal_comparing_every_pair(spark):
+    """Made-up shops: a long chain, crowded spots on both sides of the 180 degree meridian, copies and loners."""
+    rng = random.Random(8)
+    at = [(10 + i * 0.005, 20.0) for i in range(20) for _ in range(2)] + [(50.0, 179.999 + i * 0.0004 - 360 * (i > 2)) for i in range(6)]
+    at += [(30 + rng.gauss(0, 0.02), 40 + rng.gauss(0, 0.02)) for _ in range(150)] + [(-40.0, 5.0)] * 7
+    shops = {1000 - i: (f"s{i}", *p) for i, p in enumerate(at)}
+    rows = [(i, n, ["tea"], *p) for i, (n, *p) in shops.items()]
+    rows += [(5000, "s0", ["tea"], *at[0]), (5001, None, ["tea"], None, 1.0), (5002, "x", ["steak"], *at[0])]
+    businesses = spark.createDataFrame(rows, "business_id long, name string, categories array<string>, latitude double, longitude double") \
+        .selectExpr("*", "1L as review_count", "1.0D as rating", "'$' as price")
+    colleges = {"a": (10.0, 20.1), "b": (30.1, 40.0), "c": (50.0, -179.9), "none": (None, None), "far": (0.0, 0.0)}
+    near = {i: {j for j, q in shops.items() if distance(p[1:], q[1:]) <= 800} for i, p in shops.items()}
+    dense, want = {i for i in near if len(near[i]) >= 5}, set()
+    left = set(dense)
+    while left:
+        area, new = set(), {min(left)}
+        while new:
+            area |= new
+            new = {j for i in new for j in near[i] & dense} - area
+        left -= area
+        students = sum(any(distance(c, shops[i][1:]) <= RADIUS for i in area) for c in colleges.values() if c[0] is not None)
+        want.add((min(area), len(area), len(set().union(*(near[i] for i in area))), students))
+    places = spark.createDataFrame([(k, *v) for k, v in colleges.items()], "place_id string, latitude double, longitude double")
+    got = [tuple(r) for r in H.shop_hotspots(places, businesses).collect()]
+    assert len(got) == len(want) > 3 and set(got) == want
+    assert H.shop_hotspots(places, businesses.limit(0)).count() == 0
+
+
 def test_anchors_seen_from_the_points(places):
     anchors, points, pairs = places
     values = {r.place_id: r.value for r in anchors.collect()}
@@ -152,6 +182,7 @@ def rounded(rows):
     (N.suggest_places_job, N.SUGGEST_PLACES_SQL), (U.shop_college_exposure_job, U.SHOP_COLLEGE_EXPOSURE_SQL),
     (U.shops_by_college_distance_job, U.SHOPS_BY_COLLEGE_DISTANCE_SQL), (U.chain_share_near_colleges_job, U.CHAIN_SHARE_SQL),
     (U.study_shop_age_job, U.STUDY_SHOP_AGE_SQL), (U.shop_survival_job, U.SHOP_SURVIVAL_SQL), (I.study_by_city_job, I.STUDY_BY_CITY_SQL),
+    (U.college_overlap_job, U.COLLEGE_OVERLAP_SQL), (TR.trace_listing_rows_job, TR.TRACE_LISTING_ROWS_SQL),
 ], ids=lambda v: getattr(v, "__name__", ""))
 def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     con = duckdb.connect()
