@@ -44,7 +44,6 @@ SLICES = 32
 BLOCK_ENTRIES = 1_000_000
 HEAVY = 20_000
 NEIGHBOURS = 4
-SET_BYTES = 5  # of each shingle's hash, enough to tell the shingles of two documents apart
 
 _BLOCK = "block int, shingles binary, fingerprints binary, sizes binary, places binary"
 
@@ -146,6 +145,22 @@ def _shared_entries(block: pa.Table) -> pa.Table:
                      "n": (size[shared] & np.uint32(0x7FFFFFFF)).astype(np.int64), "place": place[shared].astype(np.int64)})
 
 
+def _pack_set(shingles: np.ndarray) -> bytes:
+    """The first 40 bits of each sorted hash: 32 bits as they are, the 8 before them as one bitmap for the whole set.
+
+    The bitmap has a one for each hash, after as many zeros as its first 8 bits say.
+    """
+    bits = np.zeros(len(shingles) + 256, np.uint8)
+    bits[(shingles >> np.uint64(56)).astype(np.int64) + np.arange(len(shingles))] = 1
+    return (shingles >> np.uint64(24)).astype("<u4").tobytes() + np.packbits(bits).tobytes()
+
+
+def _unpack_set(packed: bytes) -> np.ndarray:
+    n = (8 * len(packed) - 256) // 33  # 32 bits and one of the bitmap for each; the last byte's filling is too short to count
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, offset=4 * n)))
+    return np.frombuffer(packed, "<u4", n).astype(np.uint64) | ((ones - np.arange(n)).astype(np.uint64) << np.uint64(32))
+
+
 def _pack_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
@@ -155,18 +170,11 @@ def _pack_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if fingerprint not in seen:
                 seen.add(fingerprint)
                 prints.append(fingerprint)
-                sets.append((own >> np.uint64(64 - 8 * SET_BYTES)).astype("<u8").view(np.uint8)
-                            .reshape(-1, 8)[:, :SET_BYTES].tobytes())
+                sets.append(_pack_set(own))
         yield pa.RecordBatch.from_arrays([pa.array(prints, pa.int64()), pa.array(sets, pa.binary())],
                                          ["fingerprint", "shingles"])
 
 
-def _unpack_set(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // SET_BYTES, 8), np.uint8)
-    wide[:, :SET_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SET_BYTES)
-    return wide.view("<u8").ravel()
-
-
 def _keep_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []

@@ -16,7 +16,7 @@ from catchment.llm.encoding import encode_documents
 from catchment.llm.language_model import score_documents, table_buckets
 from catchment.llm.packing import best_buckets, pack_documents
 from catchment.llm.quality import fit_quality, quality_score
-from catchment.llm.similarity import similar_documents
+from catchment.llm.similarity import _pack_set, _unpack_set, similar_documents
 from catchment.llm.toxicity import fit_toxicity, toxicity_score
 from catchment.llm.words import shingle_sets
 
@@ -127,6 +127,16 @@ def test_encoding_keeps_white_space_exactly(spark, chunk_words):
         assert row.decoded == text
 
 
+def test_stored_shingle_sets_keep_forty_bits():
+    rng = np.random.default_rng(2)
+    for n in [*range(70), 5000]:
+        hashes = np.sort(rng.integers(0, 2**64, n, dtype=np.uint64))
+        hashes[n // 2:] |= np.uint64(255 << 56)
+        packed = _pack_set(np.sort(hashes))
+        assert _unpack_set(packed).tolist() == (np.sort(hashes) >> np.uint64(24)).tolist()
+        assert len(packed) <= 4.125 * n + 33
+
+
 def test_base_scores_equal_a_plain_count_and_context_helps(docs):
     rows = [(r.doc_id, split(r.text) + ["\n"]) for r in docs.collect()]
     counts = Counter(w for i, ws in rows if i is not None and i % 4 for w in ws)
