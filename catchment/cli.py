@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the plans and streams, by name without the ``_job`` suffix."""
-    from catchment.plans import (cleaning_jobs, inference_jobs, name_jobs, page_jobs, response_jobs, run, stored_jobs,
-                                 study_jobs, surroundings_jobs)
+    from catchment.plans import (cleaning_jobs, hotspot_jobs, inference_jobs, name_jobs, page_jobs, response_jobs, run,
+                                 stored_jobs, study_jobs, surroundings_jobs, trace_jobs)
     from catchment.streaming import jobs as stream_jobs
     found = {}
     for module in (cleaning_jobs, study_jobs, response_jobs, page_jobs, name_jobs, stored_jobs,
-                   surroundings_jobs, inference_jobs, run, stream_jobs):
+                   surroundings_jobs, inference_jobs, hotspot_jobs, trace_jobs, run, stream_jobs):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 found[name[:-len("_job")]] = getattr(module, name)
