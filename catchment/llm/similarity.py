@@ -7,8 +7,8 @@ with its own transpose. That product is formed in blocks of shingles, and only w
 - A document's shingles are ordered from rare to frequent. Two documents that reach the threshold must share
   one among the first ``n - ceil(t * n) + 1`` of each, so only those enter the product.
 - Sizes ``n`` and ``m`` need an overlap of ``t / (1 + t) * (n + m)``, so of two given documents even fewer first
-  shingles must meet, and several of them. Pairs whose counted overlap stays below that bound are discarded; the
-  rest are settled on the whole sets.
+  shingles need to meet. A passage that many texts quote comes late in their order and stays out of the product,
+  unless it fills so much of them that they are near copies. Pairs that meet are settled on the whole sets.
 - Classes that links have already joined need no further comparison. A first product compares each class
   only with its neighbours in size, which joins large groups of near copies; a second one compares the most
   typical class of each group, which joins nearly all that belong together; the third forms every remaining
@@ -190,15 +190,6 @@ def _needed(n: Column, m: Column, percent: int) -> Column:
     return F.ceil((n + m) * percent / (100 + percent))
 
 
-def _more(n: Column, m: Column, percent: int) -> Column:
-    """How many of the first shingles two documents must share; they then look so many places further.
-
-    The larger one's first shingles end at the place that its own size sets, so sizes far apart must share fewer.
-    """
-    stored = _needed(n, m, percent) - F.ceil(F.greatest(n, m) * percent / 100) + 1
-    return F.least(F.floor(F.least(n, m) / 20) + 1, stored)
-
-
 def _sizes_fit(n: Column, m: Column, percent: int) -> Column:
     return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
@@ -289,7 +280,7 @@ def _mark_typical(grouped: DataFrame) -> DataFrame:
 
 
 def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """Every pair of classes in different groups whose counted overlap leaves the threshold within reach.
+    """Every pair of classes in different groups that share one of the first shingles their sizes leave.
 
     Two ``typical`` classes have been compared before and are left out.
     Of each shingle, the classes outside its largest group meet all that have it, so a shingle that only
@@ -302,11 +293,9 @@ def _between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     left, right = rows.where("grp != most").alias("l"), rows.alias("r")
     once = (F.col("r.grp") == F.col("r.most")) | (F.col("l.fingerprint") < F.col("r.fingerprint"))
     n, m = F.col("l.n"), F.col("r.n")
-    beyond = _needed(n, m, percent) - _more(n, m, percent)
-    early = (F.col("l.place") < n - beyond) & (F.col("r.place") < m - beyond)
+    needed = _needed(n, m, percent)
+    early = (F.col("l.place") <= n - needed) & (F.col("r.place") <= m - needed)
     return (left.join(right, "shingle")
             .where((F.col("l.grp") != F.col("r.grp")) & ~(F.col("l.typical") & F.col("r.typical")) & once & _sizes_fit(n, m, percent) & early)
-            .groupBy(F.least("l.fingerprint", "r.fingerprint").alias("a"),
-                     F.greatest("l.fingerprint", "r.fingerprint").alias("b"))
-            .agg(F.count("*").alias("common"), F.min(_more(n, m, percent)).alias("more"))
-            .where("common >= more").select("a", "b"))
+            .select(F.least("l.fingerprint", "r.fingerprint").alias("a"),
+                    F.greatest("l.fingerprint", "r.fingerprint").alias("b")).distinct())
