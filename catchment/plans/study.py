@@ -337,13 +337,17 @@ def analysis_rows(colleges: DataFrame, facts: DataFrame) -> DataFrame:
     return with_trimmed_enrollment(rows)
 
 
+def college_measures(college_snap: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The snapshot's columns to ``keep`` and the colleges' numeric attributes, read from their text."""
+    return college_snap.select(*keep, parse_grouped_number(F.col("enrollment")).alias("enrollment"),
+                               parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
+
+
 def measure_rows(college_snap: DataFrame, flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The wide table's college name and seven numeric columns, after the snapshot's columns to ``keep``, from the
     college snapshot and its kept businesses in long form. Every fact resolves to its college, city and shop, so these are exactly the
     wide table's rows for those columns; the id-bearing dimensions are not needed to compute them."""
-    colleges = college_snap.select(
-        "place_id", *[c for c in keep if c != "place_id"], "normalize_name", parse_grouped_number(F.col("enrollment")).alias("enrollment"),
-        parse_currency(F.col("tuition")).alias("tuition"), F.col("year_founded").cast("int"))
+    colleges = college_measures(college_snap, ["place_id", *[c for c in keep if c != "place_id"], "normalize_name"])
     return colleges.join(flat, on="place_id", how="inner").select(
         *keep, "normalize_name", "enrollment", "tuition", "year_founded", F.col("review_count").cast("bigint"),
         F.col("rating").cast("double"), price_tier(F.col("price")).cast("int").alias("price"),
