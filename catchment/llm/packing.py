@@ -29,28 +29,49 @@ class Buckets:
     before: list[int]
 
 
-def best_buckets(lengths: np.ndarray, counts: np.ndarray, tokens: np.ndarray, n_buckets: int) -> Buckets:
-    """The at most ``n_buckets`` boundaries among ``lengths`` (ascending) that minimise padding, given how many
-    texts and tokens fall to each length."""
-    texts = np.concatenate([[0], np.cumsum(counts)])
-    # waste[i, j]: padding if the lengths i..j share a bucket; impossible for i > j.
-    waste = lengths[None, :] * (texts[1:][None, :] - texts[:-1][:, None]).astype(float)
-    sums = np.concatenate([[0], np.cumsum(tokens)])
-    waste -= sums[1:][None, :] - sums[:-1][:, None]
-    waste[np.tril_indices(len(lengths), -1)] = np.inf
-    best, cuts = waste[0], []
-    for _ in range(min(n_buckets, len(lengths)) - 1):
-        total = np.concatenate([[0.0], best[:-1]])[:, None] + waste
-        cuts.append(np.argmin(total, axis=0))
-        best = total.min(axis=0)
-    at, edges = len(lengths) - 1, []
-    for cut in reversed([np.zeros(len(lengths), int), *cuts]):
+def best_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> Buckets:
+    """The at most ``n_buckets`` boundaries among the distinct ``lengths`` (ascending) that minimise padding, given how
+    many texts have each length."""
+    sizes = [int(x) for x in lengths]
+    texts = [0, *map(int, np.cumsum(counts))]
+    # The texts' own tokens are the same in every case, so the fewest padded tokens mean the least padding.
+    best, cuts = [size * n for size, n in zip(sizes, texts[1:])], []
+    for _ in range(min(n_buckets, len(sizes)) - 1):
+        best, cut = _add_bucket(best, sizes, texts)
+        cuts.append(cut)
+    at, edges = len(sizes) - 1, []
+    for cut in reversed([[0] * len(sizes), *cuts]):
         edges.append(at)
         if cut[at] == 0:
             break
-        at = int(cut[at]) - 1
+        at = cut[at] - 1
     edges.reverse()
-    return Buckets([int(lengths[e]) for e in edges], [int(texts[e + 1]) for e in [-1, *edges[:-1]]])
+    return Buckets([sizes[e] for e in edges], [texts[e + 1] for e in [-1, *edges[:-1]]])
+
+
+def _add_bucket(best: list[int], sizes: list[int], texts: list[int]) -> tuple[list[int], list[int]]:
+    """The fewest padded tokens up to each length with one bucket more than ``best`` has, and where that bucket starts.
+
+    A last bucket that starts at i costs ``best[i - 1] + size * (texts up to here - texts before i)``: a line over size.
+    Later starts have flatter lines and sizes only grow, so the lowest line is found by walking along their lower hull.
+    """
+    lines, lowest = [(0, 0, 0)], 0  # slope, height at size 0, start
+    totals, starts = [], []
+    for j, size in enumerate(sizes):
+        if j:
+            slope, height = -texts[j], best[j - 1]
+            while len(lines) - lowest > 1:
+                (m1, h1, _), (m2, h2, _) = lines[-2:]
+                if (height - h1) * (m1 - m2) > (h2 - h1) * (m1 - slope):
+                    break
+                lines.pop()
+            lines.append((slope, height, j))
+        value = lambda line: line[0] * size + line[1]
+        while lowest + 1 < len(lines) and value(lines[lowest + 1]) < value(lines[lowest]):
+            lowest += 1
+        totals.append(value(lines[lowest]) + size * texts[j + 1])
+        starts.append(lines[lowest][2])
+    return totals, starts
 
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", length: Column | None = None, n_buckets: int = 16,
@@ -60,17 +81,15 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", length: Column | Non
     ``length`` counts a document's tokens (by default its words and an end mark). Returns one row per document:
     ``id_col``, ``n_tokens``, ``bucket`` (from 0), ``padded_tokens`` (the bucket's boundary), ``batch`` (numbered
     within the bucket, from 0) and ``place`` in the batch (from 0). A document longer than the budget is a batch of
-    its own; a null or empty text has its end mark only. Lengths enter the histogram to the nearest 1/64 above,
-    so its size does not depend on the number of documents.
+    its own; a null or empty text has its end mark only. The histogram of distinct lengths is
+    gathered in one place; it has at most as many rows as the longest text has tokens.
     """
     sized = docs.select(F.col(id_col), F.coalesce(word_tokens() if length is None else length, F.lit(1))
                         .cast("long").alias("n_tokens"))
     order = [F.col("n_tokens"), F.xxhash64(id_col), F.col(id_col)]
     numbered = number_rows(sized, order, "_rank").frame
-    step = F.expr("shiftleft(1L, greatest(length(bin(n_tokens)) - 7, 0))")
-    histogram = (numbered.groupBy((F.ceil(F.col("n_tokens") / step) * step).alias("length"))
-                 .agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens")).orderBy("length").toPandas())
-    buckets = (best_buckets(*(histogram[c].to_numpy() for c in ("length", "n", "tokens")), n_buckets)
+    histogram = numbered.groupBy("n_tokens").agg(F.count("*").alias("n")).orderBy("n_tokens").toPandas()
+    buckets = (best_buckets(histogram["n_tokens"].to_numpy(), histogram["n"].to_numpy(), n_buckets)
                if len(histogram) else Buckets([1], [0]))
     bucket = sum((F.col("n_tokens") > edge).cast("int") for edge in buckets.edges)
     pick = lambda values: F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), F.col("bucket") + 1)

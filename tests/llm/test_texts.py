@@ -193,11 +193,25 @@ def test_bucket_boundaries_are_optimal():
 
     from itertools import combinations
     best = min(waste([*inner, lengths[-1]]) for inner in combinations(lengths[:-1], 2))
-    found = best_buckets(lengths, counts, lengths * counts, 3)
+    found = best_buckets(lengths, counts, 3)
     assert waste(found.edges) == best
     assert found.before == [int(counts[lengths <= e].sum()) for e in [0, *found.edges[:-1]]]
 
 
+def test_padding_of_random_lengths_is_minimal(spark):
+    from itertools import combinations
+    rng = random.Random(8)
+    for n_buckets in [1, 2, 3, 4] * 40:
+        counts = dict(sorted(Counter(int(rng.lognormvariate(3, 1)) + 1 for _ in range(rng.randint(1, 25))).items()))
+        lengths = list(counts)
+        padded = lambda edges: sum(n * min(e for e in edges if e >= x) for x, n in counts.items())
+        fewest = min(padded([*inner, lengths[-1]]) for k in range(n_buckets) for inner in combinations(lengths[:-1], k))
+        assert padded(best_buckets(np.array(lengths), np.array(list(counts.values())), n_buckets).edges) == fewest
+    texts = [" ".join("a" * n) for n in (129, 130, 130, 131, 199, 200, 200)]  # one end mark more each
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), n_buckets=2)
+    assert {r.padded_tokens for r in packed.collect()} == {132, 201}
+
+
 def test_batches_hold_every_document_within_the_budget(docs):
     packed = pack_documents(docs, n_buckets=4, batch_tokens=300)
     rows = packed.collect()
