@@ -8,7 +8,7 @@ from catchment.operators.dedup import dedup_keep_last, duplicates_after_first, d
 from catchment.operators.keys import encode_first_appearance, number_rows
 from catchment.operators.merge import best_alias_candidates, survivorship_merge
 from catchment.operators.nested import flatten_nested, nest_by_key
-from catchment.operators.radius import radius_join
+from catchment.operators.radius import radius_join, with_reach
 from catchment.operators.stats import column_histograms, correlate_means, group_mean, linear_fit, pair_matrix
 from catchment.operators.upsert import items_only, newest_group_rows, with_markers
 
@@ -98,6 +98,11 @@ def test_radius_join_equals_brute_force_at_edges(spark):
     assert ("pole", 1000) in pairs and ("east", 1001) in pairs
 
 
+def test_reach_leaves_out_cubes_beyond_the_surface(spark):
+    points = spark.createDataFrame([(i * 1.7 - 80, i * 3.1) for i in range(95)], "latitude double, longitude double")
+    assert with_reach(points, "latitude", "longitude", 800.0, 800.0).count() < 14 * 95
+
+
 def test_radius_join_plans_an_equi_join(spark):
     a = spark.createDataFrame([("a", 1.0, 1.0)], "place_id string, latitude double, longitude double")
     c = spark.createDataFrame([(1, 1.0, 1.0)], "business_id long, latitude double, longitude double")
