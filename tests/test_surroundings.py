@@ -141,6 +141,12 @@ def test_similar_names_equal_comparing_every_pair(spark, least):
     assert len(got) == len(set(got)) and set(got) == want and want
 
 
+def test_the_index_of_names_is_not_sent_to_every_task(spark):
+    names = spark.createDataFrame([("north lake college",), ("tech",)], "name string")
+    plan = similar_names(names, names)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin [piece" in line and "size" in line for line in plan.splitlines())
+
+
 def test_models_equal_numpy_and_notice_dependent_terms(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(0, 1, (200, 3)) * [1e4, 3e4, 50] + [2e4, 3e4, 1950]
