@@ -70,7 +70,7 @@ def merge_businesses(spark: SparkSession, place: str, businesses: DataFrame) ->
     colleges = load_snapshot(spark, place, "colleges")
     if colleges is None:
         raise ValueError(f"no stored colleges in {place}")
-    near = S.nearby_pairs(colleges, businesses)
+    near = S.nearest_businesses(colleges, businesses).drop("rank")
     kept = load_snapshot(spark, place, "nearby_businesses")
     if kept is not None:
         near = near.unionByName(kept.drop("rank").join(businesses.select("business_id").distinct(), "business_id", "left_anti"))

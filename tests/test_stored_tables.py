@@ -82,6 +82,11 @@ def test_shops_keep_their_ids(spark, folder):
     assert rounded(T.merge_businesses(spark, place, businesses).collect()) == rounded(r.values() for r in got)
 
 
+def test_a_merge_forms_no_pairs_of_all_shops(spark, data_root, monkeypatch):
+    monkeypatch.delattr(T.S, "nearby_pairs")
+    assert T.merge_stored_shops_job(spark, os.path.join(data_root, "odd")).count() > 0
+
+
 def test_businesses_need_stored_colleges(spark):
     with pytest.raises(ValueError, match="no stored colleges"):
         T.merge_businesses(spark, new_stage_path(spark, "test-empty"), spark.createDataFrame([], "business_id bigint"))
