@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catchment.plans import stored_jobs as T
 from catchment.plans import study_sql as Q
 from catchment.plans.study_jobs import raw_tables
-from catchment.sources.storage import load_snapshot, new_stage_path, open_tables
+from catchment.sources.storage import load_snapshot, new_stage_path, open_tables, save_snapshot
 
 TABLES = ["wiki_rows", "directory_rows", "place_aliases", "gazetteer", "businesses"]
 
@@ -82,9 +82,16 @@ def test_shops_keep_their_ids(spark, folder):
     assert rounded(T.merge_businesses(spark, place, businesses).collect()) == rounded(r.values() for r in got)
 
 
-def test_a_merge_forms_no_pairs_of_all_shops(spark, data_root, monkeypatch):
+def test_a_merge_forms_no_pairs_of_all_shops(spark, monkeypatch):
     monkeypatch.delattr(T.S, "nearby_pairs")
-    assert T.merge_stored_shops_job(spark, os.path.join(data_root, "odd")).count() > 0
+    place = new_stage_path(spark, "test-near")
+    save_snapshot(spark.createDataFrame([(1, "p", 10.0, 20.0)], "college_id long, place_id string, latitude double, longitude double"),
+                  place, "colleges")
+    shops = spark.range(1, 31).selectExpr("id as business_id", "concat('s', id) as name", "array('tea') as categories", "id as review_count",
+                                          "4.0D as rating", "'$' as price", "10 + id / 1000 as latitude", "20.0D as longitude")
+    for part in ("business_id % 2 = 0", "business_id % 2 = 1"):
+        facts = T.merge_businesses(spark, place, shops.where(part))
+    assert sorted(r.review_count for r in facts.collect()) == list(range(1, 21))
 
 
 def test_businesses_need_stored_colleges(spark):
