@@ -82,6 +82,13 @@ def test_a_growing_city_adds_no_candidates(spark):
     assert candidates(20_000) < 2 * candidates(2_000) < 10 * 2_000
 
 
+def test_an_anchor_brings_few_points_to_the_ranking(spark):
+    at = np.random.default_rng(2).normal(0, 0.05, (5000, 2)) + [40.0, -75.0]
+    points = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(at)], "business_id long, latitude double, longitude double")
+    anchors = spark.createDataFrame([(f"a{i}", 40.0 + i / 500, -75.0) for i in range(30)], "place_id string, latitude double, longitude double")
+    assert 30 * 20 <= nearest_candidates(anchors, points, RADIUS, 20, "place_id", "business_id").count() < 2 * 30 * 20
+
+
 def test_hotspots_equal_comparing_every_pair(spark):
     """Made-up shops: a long chain, crowded spots on both sides of the 180 degree meridian, copies and loners."""
     rng = random.Random(8)
