@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catchment.operators import radius
+from catchment.operators import overlap, radius
 from catchment.operators.cubes import any_within, anchors_around, count_within, nearest_candidates
 from catchment.operators.keys import extend_keys
 from catchment.operators.regression import linear_models
@@ -135,6 +135,23 @@ def test_only_crowded_cubes_are_dealt_into_parts(spark, monkeypatch, places):
     assert sorted((r.place_id, r.business_id) for r in got.collect()) == sorted(pairs)
 
 
+@pytest.mark.parametrize("limits", [(100_000, 1000, 4000), (50, 3, 40)])
+def test_shared_points_equal_comparing_every_two_circles(spark, monkeypatch, places, limits):
+    for name, limit in zip(("_REGION_POINTS", "_ROWS", "_COLUMNS"), limits):
+        monkeypatch.setattr(overlap, name, limit)
+    anchors, points, pairs = places
+    number = {r.place_id: i for i, r in enumerate(anchors.collect())}
+    near = {}
+    for (a, p), _ in pairs.items():
+        near.setdefault(number[a], set()).add(p)
+    want = {(a, b): len(near[a] & near[b]) for a in near for b in near if a <= b and near[a] & near[b]}
+    circles = spark.createDataFrame([(number[r.place_id], r.latitude, r.longitude) for r in anchors.collect()], "n long, latitude double, longitude double")
+    got = overlap.shared_points(circles, points.union(points), RADIUS, "n", "business_id")
+    assert {(r.a, r.b): r.points for r in got.collect()} == want
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan  # pairs of circle and point are never rows
+
+
 @pytest.mark.parametrize("least", [0.5, 0.7, 1.0])
 def test_similar_names_equal_comparing_every_pair(spark, least):
     rng = random.Random(4)
