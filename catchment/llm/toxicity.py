@@ -108,10 +108,12 @@ def fit_embeddings(grams: pa.ListArray, shares: pa.ListArray, y: np.ndarray, wei
     rng = np.random.default_rng(7)
     parts = [rng.normal(0, 0.1, (1 << BUCKET_BITS, width)).astype(np.float32), rng.normal(0, 1, width), np.array([base])]
     mean, square = [np.zeros_like(p) for p in parts], [0.0, 0.0, 0.0]
-    step = 0
+    step, n_batches = 0, -(-len(y) // batch)
     for _ in range(epochs):
         order = rng.permutation(len(y))
-        for chosen in np.array_split(order, -(-len(y) // batch)):
+        for chosen in np.array_split(order, n_batches):
+            # Steps shrink to nothing: at full size, the last few batches could spoil what all others taught.
+            pace = rate * (1 - step / (epochs * n_batches))
             step += 1
             vectors, softmax, start = parts
             n = offsets[chosen + 1] - offsets[chosen]
@@ -126,7 +128,7 @@ def fit_embeddings(grams: pa.ListArray, shares: pa.ListArray, y: np.ndarray, wei
                 # One step size for all n-grams, so that rare ones do not learn as fast as telling ones.
                 square[i] += 0.01 * (float((g * g).max()) - square[i])
                 size = np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-12
-                p -= (rate * (20 if i == 0 else 1) / (1 - 0.9 ** step) / size) * m
+                p -= (pace * (20 if i == 0 else 1) / (1 - 0.9 ** step) / size) * m
                 if i == 0:
                     p *= 1 - decay
     return ToxicityModel((parts[0] @ parts[1]).astype(np.float32), float(parts[2][0]))

@@ -35,9 +35,20 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     # Ids may repeat, so a row is known by its id and a hash of its text.
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     groups = similar_documents(docs.select(key.alias("key"), "text"), id_col="key")
-    kept = groups.where("key = component_id").select(F.to_json("key").alias("_key")).distinct()
-    return (docs.withColumn("_key", F.to_json(key)).join(kept, "_key", "left_semi")
-            .dropDuplicates(["_key"]).select(docs.columns))
+    judged = (groups.groupBy("key").agg((F.count("*") > 1).alias("repeated"), F.bool_or(F.expr("key = component_id")).alias("kept"))
+              .checkpoint())
+    # Texts are too large to shuffle them all. Keys to drop or that repeat are marked in a bitmap of 16 bits a key, 32 MB at
+    # most, which every task gets. An unmarked text stays where it is; only the others are joined with their keys.
+    bits = min(16 * judged.count(), 1 << 28) + 1
+    place = lambda key: F.pmod(F.xxhash64(key), F.lit(bits))
+    marks = (judged.where("repeated or not kept").select(place("key").alias("_place")).groupBy(F.expr("_place div 32768").alias("_part"))
+             .agg(F.bitmap_construct_agg(F.expr("_place % 32768")).alias("_marks")))
+    byte = "cast(conv(hex(substring(_marks, cast(_place % 32768 div 8 as int) + 1, 1)), 16, 10) as int)"
+    marked = (docs.withColumn("_place", place(key)).withColumn("_part", F.expr("_place div 32768")).join(F.broadcast(marks), "_part", "left")
+              .withColumn("_marked", F.expr(f"_marks is not null and getbit({byte}, cast(_place % 8 as int)) = 1")).select(*docs.columns, "_marked"))
+    kept = judged.where("kept").select(F.to_json("key").alias("_key"))
+    unsure = (marked.where("_marked").withColumn("_key", F.to_json(key)).join(kept, "_key", "left_semi").dropDuplicates(["_key"]))
+    return marked.where("not _marked").select(docs.columns).unionByName(unsure.select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from catchment.llm.language_model import score_documents, table_buckets
 from catchment.llm.packing import best_buckets, pack_documents
 from catchment.llm.quality import fit_quality, quality_score
 from catchment.llm.similarity import _pack_set, _unpack_set, similar_documents
-from catchment.llm.toxicity import fit_toxicity, toxicity_score
+from catchment.llm.toxicity import fit_embeddings, fit_toxicity, gram_shares, toxicity_score
 from catchment.llm.words import shingle_sets
 
 SCHEMA = "doc_id bigint, text string, words string, lang string"  # two columns no operator asks for
@@ -248,6 +248,16 @@ def test_classifiers_on_held_out_rows(spark):
     assert all(0 <= r.q <= 1 and 0 <= r.t <= 1 for r in found.values())
 
 
+def test_toxicity_training_settles():
+    """Texts that tell nothing score the labels' share, whichever labels come last."""
+    texts = pa.array(["the same few words"] * 1000)
+    grams, shares = zip(*gram_shares(texts))
+    for seed in (2, 3):
+        y = (np.random.default_rng(seed).permutation(1000) < 200).astype(float)
+        model = fit_embeddings(pa.array(grams, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())), y, np.ones(1000))
+        assert abs(model.probability(texts[:1])[0] - 0.2) < 0.006
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
