@@ -35,6 +35,14 @@ def test_top_k_limits_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan
 
 
+def test_shops_with_one_reader_are_not_stored_on_the_way(spark, folder, monkeypatch):
+    stored, cut = [], SJ._cut
+    monkeypatch.setattr(SJ, "_cut", lambda df: stored.extend(df.columns) or cut(df))
+    for job in (SJ.flatten_shop_snapshot_job, SJ.snapshot_roundtrip_job, SJ.density_grid_job, SJ.study_maps_job):
+        job(spark, folder)
+    assert "place_id" in stored and "store_name" not in stored
+
+
 def test_per_key_work_combines_map_side(spark, folder):
     assert "partial_max_by" in plan_of(C.dedup_keep_last_job(spark, folder))
     assert "partial_min" in plan_of(C.duplicates_after_first_job(spark, folder))

@@ -89,6 +89,32 @@ def test_an_anchor_brings_few_points_to_the_ranking(spark):
     assert 30 * 20 <= nearest_candidates(anchors, points, RADIUS, 20, "place_id", "business_id").count() < 2 * 30 * 20
 
 
+def shuffled_rows(df):
+    """Run the query and count the rows that all its exchanges carry."""
+    df.collect()
+    rows, todo = 0, [df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            todo.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            rows += node.metrics().apply("shuffleRecordsWritten").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return rows
+
+
+def test_one_crowded_place_leaves_other_points_alone(spark):
+    """Made-up shops: 4,000 spread over a city, and 600 at one address."""
+    at = [*(np.random.default_rng(4).normal(0, 0.05, (4000, 2)) + [40.0, -75.0]), *[(40.01, -75.01)] * 600]
+    points = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(at)], "business_id long, latitude double, longitude double")
+    anchors = spark.createDataFrame([("a", 40.01, -75.01)], "place_id string, latitude double, longitude double")
+    near = nearest_candidates(anchors, points, RADIUS, 20, "place_id", "business_id", crowd=50)
+    assert 4000 < shuffled_rows(near) < 5000
+    assert [r.business_id for r in nearest_k(near, 20).orderBy("rank").collect()] == [*range(4000, 4020)]
+
+
 def test_hotspots_equal_comparing_every_pair(spark):
     """Made-up shops: a long chain, crowded spots on both sides of the 180 degree meridian, copies and loners."""
     rng = random.Random(8)
